@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Period:
-    """The dates a run on ``as_of`` uses: ``first`` .. ``last`` inclusive."""
+    """The dates a run on ``as_of`` uses: ``first`` .. ``last`` inclusive.
+
+    ``start`` replaces the computed first day; backfills use it for the window of days
+    that any run of a range can look at.
+    """
 
     as_of: date
+    start: date | None = None
 
     @property
     def first(self) -> date:
+        if self.start is not None:
+            return self.start
         before = self.as_of - timedelta(days=1)
         return before - timedelta(days=before.weekday())
 
