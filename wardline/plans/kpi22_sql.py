@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from wardline.plans.sql_rules import division_of, pct_divided_first
 from wardline.plans.sqltext import load
 
 _COUNTED = load("kpi22_prescription_match")
@@ -31,3 +32,48 @@ SELECT division, is_total, pct,
             WHEN pct <= 70 THEN 3 ELSE 5 END AS points
 FROM (""" + DIVISION_RATE_SQL + """)
 """
+
+_DIVISION = division_of("unit")
+
+PRESCRIPTION_DAYS_SQL = _COUNTED + f"""
+SELECT person, issued_on, unit, {_DIVISION} AS division, serial_no, doctor, insurance_no, drug
+FROM pdays
+"""
+
+BOOKING_SETS_SQL = _COUNTED + """
+SELECT person, slot_day, slot_at, division, office,
+       CASE WHEN status = 'Неявка' AND slot_day >= DATE '${as_of}' THEN 'Запланирован' ELSE status END AS status,
+       CASE WHEN status = 'Неявка' AND slot_day < DATE '${as_of}' THEN 'past_noshow' ELSE 'valid' END AS booking_set
+FROM bdays
+WHERE (status = 'Неявка' AND slot_day < DATE '${as_of}')
+   OR (status IS NOT NULL AND status NOT IN ('Запись отменена', 'Запись перенесена'))
+"""
+
+UNBOOKED_TODAY_SQL = _COUNTED + f"""
+SELECT {_DIVISION} AS division, unit, person, issued_on, serial_no, doctor, insurance_no, drug
+FROM pdays p
+WHERE issued_on = DATE '${{as_of}}'
+  AND NOT EXISTS (SELECT 1 FROM valid v WHERE v.person = p.person)
+"""
+
+UNMARKED_ATTENDANCE_SQL = _COUNTED + """
+SELECT b.person, b.slot_day,
+       CASE WHEN strftime(b.slot_at, '%H:%M') = '00:00' THEN strftime(b.slot_at, '%Y-%m-%d') || ' вне расписания'
+            ELSE strftime(b.slot_at, '%Y-%m-%d %H:%M') END AS slot_label,
+       b.division AS booking_division, b.office, p.unit, p.serial_no, p.doctor
+FROM bdays b JOIN pdays p ON p.person = b.person AND p.issued_on = b.slot_day
+WHERE b.status = 'Неявка' AND b.slot_day < DATE '${as_of}'
+"""
+
+UNIT_DIVISION_ROLLUP_SQL = _COUNTED + f"""
+, units AS (SELECT division, unit, count(*) AS prescriptions, count_if(matched) AS matched
+            FROM counted WHERE unit IS NOT NULL GROUP BY division, unit),
+grains AS (
+    SELECT 'unit' AS grain, division, unit, prescriptions, matched FROM units
+    UNION ALL SELECT 'division', division, NULL, sum(prescriptions), sum(matched) FROM units GROUP BY division
+    UNION ALL SELECT 'org', NULL, NULL, sum(prescriptions), sum(matched) FROM units HAVING count(*) > 0
+)
+SELECT grain, division, unit, CAST(prescriptions AS BIGINT) AS prescriptions, CAST(matched AS BIGINT) AS matched,
+       {pct_divided_first("matched", "prescriptions")} AS pct
+FROM grains
+"""

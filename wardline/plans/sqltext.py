@@ -26,4 +26,4 @@ def render(sql: str, as_of: date, **extra) -> str:
     period = Period(as_of)
     values = {"as_of": period.as_of.isoformat(), "first": period.first.isoformat()}
     values.update({k: (v.isoformat() if isinstance(v, date) else v) for k, v in extra.items()})
-    return Template(sql).substitute(values)
+    return Template(sql).safe_substitute(values)
