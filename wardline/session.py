@@ -32,6 +32,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -108,3 +109,31 @@ def _join(root: str, name: str) -> str:
     if "://" in root or root.startswith("file:"):
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
+
+
+_SHIPPED_KEY = "spark.wardline.package.shipped"
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make the ``wardline`` package importable by Python workers of this session.
+
+    Jobs that run Python on executors (grouped-map state functions, workbook decoding)
+    pickle their functions by module name. When the package is not installed on the
+    executors, a zip of it is distributed once per context with ``addPyFile``, exactly
+    as ``--py-files`` would.
+    """
+    conf = spark.sparkContext.getConf()
+    if spark.conf.get(_SHIPPED_KEY, None) == spark.sparkContext.applicationId or conf.get(_SHIPPED_KEY, None):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="wardline-pyfiles-"), "wardline.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for base, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_KEY, spark.sparkContext.applicationId)
