@@ -175,10 +175,14 @@ def land(spark: SparkSession, landing: Landing, name: str, root: str | None = No
     """
     root = (root or output_root(spark)).rstrip("/") + "/ingest"
     clean_path = f"{root}/{name}"
-    landing.clean.write.mode("overwrite").parquet(clean_path)
-    landing.quarantine.write.mode("overwrite").parquet(f"{root}/{name}_quarantine")
-    counts = landing.quarantine.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined"))
-    counts.write.mode("overwrite").parquet(f"{root}/{name}_quarantine_per_file")
+    quarantine = landing.quarantine.persist()
+    try:
+        landing.clean.write.mode("overwrite").parquet(clean_path)
+        quarantine.write.mode("overwrite").parquet(f"{root}/{name}_quarantine")
+        counts = quarantine.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined"))
+        counts.write.mode("overwrite").parquet(f"{root}/{name}_quarantine_per_file")
+    finally:
+        quarantine.unpersist()
     return clean_path
 
 

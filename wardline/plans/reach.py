@@ -1,10 +1,11 @@
 """Approximate distinct prescription holders per division and week, for dashboards.
 
-``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per group, so the
-estimate costs one pre-aggregated pass however many prescriptions there are. Small
-groups, where a relative error would be visible as a wrong head count, are counted
-exactly instead: groups whose estimate is below ``exact_below`` are few people by
-construction, so their exact distinct count is cheap.
+Each group keeps a fixed-size HyperLogLog sketch (``hll_sketch_agg``, 2^14 buckets,
+about 0.8% relative standard error), so the estimate costs one pre-aggregated pass
+however many prescriptions there are, and sketches can be merged later into months or
+the whole organisation. Small groups, where a relative error would show as a wrong head
+count, are counted exactly instead: a group whose estimate is below ``exact_below`` holds
+few people by construction, so its exact distinct count is cheap.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from wardline.functions.divisions import division_of
 from wardline.functions.names import person_key
 from wardline.sources.tables import Tables
 
-RELATIVE_SD = 0.01
+LG_BUCKETS = 14
 EXACT_BELOW = 1000
 
 
@@ -31,9 +32,11 @@ def holder_weeks(prescriptions: DataFrame) -> DataFrame:
     ).where(F.col("week_start").isNotNull())
 
 
-def reach_frame(rows: DataFrame, rsd: float = RELATIVE_SD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def reach_frame(rows: DataFrame, lg_buckets: int = LG_BUCKETS, exact_below: int = EXACT_BELOW) -> DataFrame:
     keys = ["division", "week_start"]
-    approx = rows.groupBy(*keys).agg(F.approx_count_distinct("person", rsd).alias("approx"))
+    approx = rows.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("person", lg_buckets)).alias("approx")
+    )
     small = approx.where(F.col("approx") < exact_below).select(*keys)
     exact = (
         rows.join(small, keys, "left_semi")
