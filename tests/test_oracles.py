@@ -25,6 +25,8 @@ from wardline.plans import (
     lookups,
     lookups_sql,
     people_sql,
+    quality,
+    quality_sql,
     scorecard,
     scorecard_sql,
 )
@@ -82,6 +84,7 @@ CASES = {
     "certificates_clean_ingest": (ingest.certificates_clean_ingest, ingest_sql.CERTIFICATES_CLEAN_SQL),
     "visits_clean_ingest": (ingest.visits_clean_ingest, ingest_sql.VISITS_CLEAN_SQL),
     "ingest_parse_rejects": (ingest.ingest_parse_rejects, ingest_sql.PARSE_REJECTS_SQL),
+    "data_quality_summary": (quality.data_quality_summary, quality_sql.DATA_QUALITY_SQL),
 }
 
 

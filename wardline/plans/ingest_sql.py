@@ -73,7 +73,7 @@ SELECT file_name, row_no, exported_at, last_name, first_name, middle_name, birth
 FROM {distinct_rows("visits")}
 """
 
-_CHECKS = (
+DATE_CHECKS = (
     ("checkups", "closed_at", report_ts),
     ("checkups", "card_created_at", report_ts),
     ("tele_closures", "closed_at", report_ts),
@@ -89,5 +89,5 @@ PARSE_REJECTS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS checked,
        count_if(({parse(c)}) IS NULL) AS rejected
 FROM {distinct_rows(t, f"{c} IS NOT NULL")}"""
-    for t, c, parse in _CHECKS
+    for t, c, parse in DATE_CHECKS
 )
