@@ -39,9 +39,10 @@ def test_no_python_and_no_cartesian_product(spark, name):
     assert not any(node in plan for node in PAIR_NODES), plan
 
 
-def test_first_row_per_key_is_pre_aggregated(spark):
-    plan = _plan(kpi22.division_rate(spark, data_folder("sf0.001")))
-    assert "partial_min" in plan
+def test_first_row_per_key_is_limited_before_the_shuffle(spark):
+    df = kpi22.division_rate(spark, data_folder("sf0.001"))
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_filters_reach_the_scan(spark):

@@ -53,14 +53,16 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one edge down and edge targets have none."""
-    repeated = edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
-        return False
-    chained = edges.select(F.col("b").alias("a")).distinct().join(
-        edges.select("a").distinct(), "a", "left_semi"
-    ).limit(1).count()
-    return chained == 0
+    """True when every node has at most one edge down and edge targets have none.
+
+    One aggregation per node over both edge ends answers both questions in one job.
+    """
+    ends = edges.select(F.col("a").alias("n"), F.lit(1).alias("down"), F.lit(0).alias("target")).unionByName(
+        edges.select(F.col("b").alias("n"), F.lit(0).alias("down"), F.lit(1).alias("target"))
+    )
+    per_node = ends.groupBy("n").agg(F.sum("down").alias("down"), F.max("target").alias("target"))
+    offending = per_node.where((F.col("down") > 1) | ((F.col("down") > 0) & (F.col("target") > 0)))
+    return offending.limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:

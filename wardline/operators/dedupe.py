@@ -1,16 +1,17 @@
 """Deduplication in file order.
 
-"First" always means file order ``(exported_at, file_name, row_no)``. Both helpers are
-aggregations rather than windows: Spark pre-aggregates each key in every map task before
-the shuffle, so a hot key (one patient or placeholder holding a large share of rows)
-reaches the reducer as one row per map task instead of one huge window partition.
+"First" always means file order ``(exported_at, file_name, row_no)``. The first row per
+key is ``row_number() == 1`` over a window partitioned by the key; Spark plans it with a
+partial ``WindowGroupLimit`` before the shuffle, so every map task keeps only its first
+row per key and a hot key (one patient or placeholder holding a large share of rows)
+reaches the reducer as one row per map task, never as one huge window partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.sources.tables import FILE_KEY, FILE_ORDER
@@ -44,10 +45,9 @@ def first_per_key(
             df = df.where(F.col(k).isNotNull())
     order = [c for c in order if c not in keys]
     payload = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + payload])
-    return df.groupBy(*keys).agg(F.min(packed).alias(_FIRST)).select(
-        *keys, *[F.col(f"{_FIRST}.{c}").alias(c) for c in order + payload]
-    )
+    window = Window.partitionBy(*keys).orderBy(*order)
+    ranked = df.withColumn(_FIRST, F.row_number().over(window))
+    return ranked.where(F.col(_FIRST) == 1).select(*keys, *order, *payload)
 
 
 def flag_first_per_key(
@@ -58,9 +58,8 @@ def flag_first_per_key(
 ) -> DataFrame:
     """Add ``flag``: true on the first row per key in ``order`` (null is a key value).
 
-    The first rows are found by a pre-aggregated ``groupBy`` and joined back on
-    ``(file_name, row_no)``, which is nearly unique, so the join never concentrates a
-    hot key in one task.
+    The first rows are found per key as above and joined back on ``(file_name, row_no)``,
+    which is nearly unique, so the join never concentrates a hot key in one task.
     """
     firsts = first_per_key(df.select(*keys, *order), keys, order).select(
         *[F.col(c) for c in FILE_KEY], F.lit(True).alias(flag)

@@ -27,14 +27,21 @@ KPI_COLUMNS = ("kpi07", "kpi22", "kpi55")
 def scorecard_frame(
     kpi07_rows: DataFrame, kpi22_rows: DataFrame, kpi55_rows: DataFrame, by: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Join the three KPI tables on ``(*by, division, is_total)``; pct shown as text."""
+    """The three KPI tables side by side on ``(*by, division, is_total)``; pct as text.
+
+    Each KPI table has at most one row per key, so stacking them and taking each KPI's
+    value per key is a full outer join of the three, done in one pre-aggregated
+    shuffle instead of two shuffled full outer joins.
+    """
     keys = [*by, "division", "is_total"]
-    parts = [
-        df.select(*keys, F.col("pct").alias(name))
-        for df, name in zip((kpi07_rows, kpi22_rows, kpi55_rows), KPI_COLUMNS)
-    ]
-    joined = parts[0].join(parts[1], keys, "full_outer").join(parts[2], keys, "full_outer")
-    return joined.select(*keys, *[pct_text(F.col(c)).alias(c) for c in KPI_COLUMNS])
+    stacked = None
+    for df, name in zip((kpi07_rows, kpi22_rows, kpi55_rows), KPI_COLUMNS):
+        part = df.select(*keys, F.lit(name).alias("_kpi"), F.col("pct").cast("int").alias("_pct"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    side_by_side = stacked.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_kpi") == name, F.col("_pct"))).alias(name) for name in KPI_COLUMNS]
+    )
+    return side_by_side.select(*keys, *[pct_text(F.col(c)).alias(c) for c in KPI_COLUMNS])
 
 
 def scorecard_inputs(tables: Tables, period: Period):
