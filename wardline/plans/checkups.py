@@ -18,12 +18,14 @@ def passed_checkups(
     checkups: DataFrame,
     period: Period | None = None,
     org_id: int | None = None,
+    copies_once: bool = True,
 ) -> DataFrame:
-    """Passed check-ups of the two counted exam types, copies once, with a closing date.
+    """Passed check-ups of the two counted exam types, with a closing date.
 
     ``closed_on`` is the date of ``closed_at``; rows whose closing text does not parse
     are dropped. With a period only closings inside it stay; with an org only its rows.
-    ``division`` follows the leading-prefix rule.
+    ``division`` follows the leading-prefix rule. Copies are dropped unless the caller
+    counts distinct rows itself (``copies_once=False``).
     """
     rows = checkups.where(F.col("close_reason") == PASSED_REASON).where(
         F.col("exam_type").isin(*CHECKUP_EXAM_TYPES)
@@ -34,4 +36,6 @@ def passed_checkups(
     rows = rows.where(F.col("closed_on").isNotNull())
     if period is not None:
         rows = rows.where(period.contains(F.col("closed_on")))
-    return drop_copies(rows).withColumn("division", division_by_prefix(F.col("unit")))
+    if copies_once:
+        rows = drop_copies(rows)
+    return rows.withColumn("division", division_by_prefix(F.col("unit")))

@@ -28,6 +28,7 @@ from wardline.functions.dates import (
 from wardline.functions.divisions import division_by_prefix, division_of
 from wardline.functions.names import is_summary_row, normalize_person_name, person_key, surname
 from wardline.operators.dedupe import drop_copies, flag_first_per_key
+from wardline.operators.distinct_rows import distinct_row_counts
 from wardline.plans.kpi53 import in_cohort
 from wardline.session import output_root
 from wardline.sources.tables import Tables
@@ -242,7 +243,7 @@ DATE_COLUMNS = (
 
 
 def parse_checks(tables: Tables) -> DataFrame:
-    """One row per checked non-null date text: table, column, file row, raw value, rejected."""
+    """One row per non-null date text: table, column, file row, raw value, rejected (copies kept)."""
     parts = []
     for table, column, parser in DATE_COLUMNS:
         raw = F.col(column)
@@ -252,19 +253,23 @@ def parse_checks(tables: Tables) -> DataFrame:
             parser(raw).isNull().alias("rejected"),
         )
         parts.append(rows)
-    checks = reduce(DataFrame.unionByName, parts)
-    return checks.dropDuplicates(["table_name", "column_name", "file_name", "row_no"])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def parse_rejects_frame(checks: DataFrame) -> DataFrame:
-    return checks.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("checked"), F.count_if(F.col("rejected")).alias("rejected")
-    )
+    """Checked and rejected values per column over distinct rows, counted with bitmaps."""
+    counts = distinct_row_counts(checks, ["table_name", "column_name"], flags={"rejected": F.col("rejected")})
+    return counts.select("table_name", "column_name", F.col("distinct_rows").alias("checked"), "rejected")
 
 
 def ingest_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Per date column: checked and rejected values; rejected rows go to a quarantine table."""
+    """Per date column: checked and rejected values; rejected rows go to a quarantine table.
+
+    Only rejected rows, a small share, are de-duplicated row by row for the quarantine.
+    """
     checks = parse_checks(Tables(spark, folder))
-    quarantine = checks.where(F.col("rejected")).drop("rejected")
+    quarantine = checks.where(F.col("rejected")).drop("rejected").dropDuplicates(
+        ["table_name", "column_name", "file_name", "row_no"]
+    )
     quarantine.write.mode("overwrite").parquet(output_root(spark).rstrip("/") + "/ingest/date_rejects")
     return parse_rejects_frame(checks)

@@ -12,38 +12,40 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.distinct_rows import distinct_row_counts
 from wardline.plans.ingest import DATE_COLUMNS
 from wardline.sources.tables import REPORT_TABLES, Tables
 
 
 def quality_frame(tables: Tables) -> DataFrame:
+    """Per (table, export day): files, rows, distinct rows, copies and rejected date texts.
+
+    Counting uses row-number bitmaps, one conditional bitmap per date column, so no
+    record per row is shuffled.
+    """
     date_columns: dict[str, list] = {}
     for table, column, parser in DATE_COLUMNS:
         date_columns.setdefault(table, []).append((column, parser))
+    widest = max(len(v) for v in date_columns.values())
     parts = []
     for name in REPORT_TABLES:
-        rows = tables.read(name)
-        rejected = [
-            F.when(F.col(column).isNotNull() & parser(F.col(column)).isNull(), 1).otherwise(0)
-            for column, parser in date_columns.get(name, [])
-        ]
-        bad = reduce(lambda a, b: a + b, rejected) if rejected else F.lit(0)
-        parts.append(rows.select(
+        checks = date_columns.get(name, [])
+        flags = [F.col(column).isNotNull() & parser(F.col(column)).isNull() for column, parser in checks]
+        flags += [F.lit(False)] * (widest - len(flags))
+        parts.append(tables.read(name).select(
             F.lit(name).alias("table_name"),
             F.to_date("exported_at").alias("export_day"),
             "file_name", "row_no",
-            bad.alias("_bad"),
+            *[flag.alias(f"_bad{i}") for i, flag in enumerate(flags)],
         ))
     rows = reduce(DataFrame.unionByName, parts)
-    per_row = rows.groupBy("table_name", "export_day", "file_name", "row_no").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("_bad").alias("_bad")
-    )
-    return per_row.groupBy("table_name", "export_day").agg(
-        F.count_distinct("file_name").alias("files"),
-        F.sum("_n").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("copies"),
-        F.sum("_bad").cast("long").alias("rejected_dates"),
+    flags = {f"_bad{i}": F.col(f"_bad{i}") for i in range(widest)}
+    counts = distinct_row_counts(rows, ["table_name", "export_day"], flags=flags)
+    rejected = reduce(lambda a, b: a + b, [F.col(name) for name in flags])
+    return counts.select(
+        "table_name", "export_day", "files", F.col("row_count").alias("rows"), "distinct_rows",
+        (F.col("row_count") - F.col("distinct_rows")).alias("copies"),
+        rejected.cast("long").alias("rejected_dates"),
     )
 
 

@@ -47,7 +47,7 @@ def scorecard_frame(
 def scorecard_inputs(tables: Tables, period: Period):
     """The three KPI results of one run."""
     k07 = kpi07.plan_attainment_frame(
-        passed_checkups(tables.checkups, period, kpi07.HOME_ORG_ID), tables.division_plan
+        passed_checkups(tables.checkups, period, kpi07.HOME_ORG_ID, copies_once=False), tables.division_plan
     )
     counted = kpi22.counted_days(
         kpi22.prescription_days(tables.prescriptions, period),
@@ -55,7 +55,7 @@ def scorecard_inputs(tables: Tables, period: Period):
         period.as_of,
     )
     k22 = kpi22.division_rate_frame(counted)
-    k55 = kpi55.issue_rate_frame(kpi55.required_certificates(tables.certificates, period))
+    k55 = kpi55.issue_rate_frame(kpi55.required_certificates(tables.certificates, period, copies_once=False))
     return k07, k22, k55
 
 
