@@ -10,7 +10,9 @@ import pytest
 
 from conftest import assert_same_rows, data_folder, duck
 from wardline.plans import (
+    bookings_merge,
     checkups_sql,
+    history,
     ingest,
     ingest_sql,
     kpi07,
@@ -22,6 +24,7 @@ from wardline.plans import (
     kpi55,
     kpi55_sql,
     kpi187,
+    landing_sql,
     lookups,
     lookups_sql,
     people_sql,
@@ -33,6 +36,7 @@ from wardline.plans import (
 from wardline.plans.sqltext import render
 from wardline.session import DEFAULT_AS_OF
 from wardline.sources import snapshots
+from wardline.streaming import ambulance, bookings, checkups, kpi22 as kpi22_stream
 
 CASES = {
     "kpi22_division_rate": (kpi22.division_rate, kpi22_sql.DIVISION_RATE_SQL),
@@ -85,6 +89,14 @@ CASES = {
     "visits_clean_ingest": (ingest.visits_clean_ingest, ingest_sql.VISITS_CLEAN_SQL),
     "ingest_parse_rejects": (ingest.ingest_parse_rejects, ingest_sql.PARSE_REJECTS_SQL),
     "data_quality_summary": (quality.data_quality_summary, quality_sql.DATA_QUALITY_SQL),
+    "bookings_incremental_merge": (bookings_merge.bookings_incremental_merge, landing_sql.BOOKINGS_HISTORY_SQL),
+    "bookings_stream_ingest": (bookings.bookings_stream_ingest, landing_sql.BOOKINGS_HISTORY_SQL),
+    "checkups_stream_daily_counts": (checkups.checkups_stream_daily_counts, landing_sql.CHECKUP_DAILY_COUNTS_SQL),
+    "kpi22_stream_daily_match": (kpi22_stream.kpi22_stream_daily_match, landing_sql.KPI22_DAILY_MATCH_SQL),
+    "ambulance_stream_followup_alerts": (ambulance.ambulance_stream_followup_alerts,
+                                         landing_sql.AMBULANCE_ALERTS_SQL),
+    "kpi22_daily_history": (history.kpi22_daily_history, landing_sql.KPI22_DAILY_HISTORY_SQL),
+    "scorecard_history": (history.scorecard_history, landing_sql.SCORECARD_HISTORY_SQL),
 }
 
 

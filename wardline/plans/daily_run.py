@@ -1,6 +1,7 @@
 """The daily run: every KPI result, worklist and the scorecard for one run date.
 
-Outputs land under ``<output root>/daily/as_of=<date>/<name>``. Each is written with
+Outputs land under ``<output root>/daily/<source>/as_of=<date>/<name>``, one source
+folder per input. Each is written with
 overwrite semantics and Spark's commit marker, so a run stopped half-way is restarted
 by running it again: finished outputs are kept and only missing ones are computed.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.functions.periods import Period
 from wardline.plans import kpi07, kpi19, kpi22, kpi24, kpi53, kpi55, kpi187, scorecard
 from wardline.plans.worklists import WORKLISTS, sort_columns
-from wardline.session import output_root, run_date
+from wardline.session import output_root, run_date, source_tag
 from wardline.sources.sinks import is_complete, replace_table, write_division_fanout
 
 RESULTS = {
@@ -35,7 +36,7 @@ def _summary_name(period: Period) -> str:
 
 def run_day(spark: SparkSession, folder: str, as_of: date, root: str) -> list[tuple[str, str, str]]:
     """Compute and write every output of the run that is not complete yet."""
-    base = f"{root.rstrip('/')}/daily/as_of={as_of.isoformat()}"
+    base = f"{root.rstrip('/')}/daily/{source_tag(folder)}/as_of={as_of.isoformat()}"
     period = Period(as_of)
     plan: list[tuple[str, callable]] = [(name, job) for name, job in RESULTS.items()]
     plan.append((_summary_name(period), kpi07.weekday_summary))

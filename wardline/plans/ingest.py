@@ -30,7 +30,7 @@ from wardline.functions.names import is_summary_row, normalize_person_name, pers
 from wardline.operators.dedupe import drop_copies, flag_first_per_key
 from wardline.operators.distinct_rows import distinct_row_counts
 from wardline.plans.kpi53 import in_cohort
-from wardline.session import output_root
+from wardline.session import output_root, source_tag
 from wardline.sources.tables import Tables
 
 
@@ -190,7 +190,8 @@ def land(spark: SparkSession, landing: Landing, name: str, root: str | None = No
 def ingest_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Land one report table and return its clean table as written."""
     landing = CLEANERS[name](Tables(spark, folder).read(name))
-    return spark.read.parquet(land(spark, landing, name))
+    root = output_root(spark).rstrip("/") + f"/{source_tag(folder)}"
+    return spark.read.parquet(land(spark, landing, name, root))
 
 
 def bookings_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,5 +272,6 @@ def ingest_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     quarantine = checks.where(F.col("rejected")).drop("rejected").dropDuplicates(
         ["table_name", "column_name", "file_name", "row_no"]
     )
-    quarantine.write.mode("overwrite").parquet(output_root(spark).rstrip("/") + "/ingest/date_rejects")
+    root = output_root(spark).rstrip("/") + f"/{source_tag(folder)}"
+    quarantine.write.mode("overwrite").parquet(root + "/ingest/date_rejects")
     return parse_rejects_frame(checks)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.plans import kpi22, kpi24, kpi55, kpi187
-from wardline.session import output_root, run_date
+from wardline.session import output_root, run_date, source_tag
 from wardline.sources.sinks import write_division_fanout
 
 WORKLISTS = {
@@ -42,7 +42,7 @@ def write_worklists(spark: SparkSession, folder: str, root: str, as_of: date) ->
 def worklist_division_fanout(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Write all worklists per division and report the rows each division received."""
     as_of = as_of or run_date(spark)
-    root = output_root(spark).rstrip("/") + f"/worklists/as_of={as_of.isoformat()}"
+    root = output_root(spark).rstrip("/") + f"/worklists/{source_tag(folder)}/as_of={as_of.isoformat()}"
     parts = []
     for name, path in write_worklists(spark, folder, root, as_of).items():
         written = spark.read.parquet(path)

@@ -92,6 +92,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return _join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def source_tag(folder: str) -> str:
+    """A stable folder name for results derived from one input folder.
+
+    Results of different inputs never share a folder, while reruns over the same input
+    land in the same place and replace what they recompute.
+    """
+    import hashlib
+
+    clean = folder.rstrip("/")
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+    return f"source={os.path.basename(clean) or 'root'}-{digest}"
+
+
 def run_date(spark: SparkSession) -> date:
     """The run date: ``spark.wardline.as_of`` when set, else the library default."""
     value = spark.conf.get(AS_OF_KEY, None)
