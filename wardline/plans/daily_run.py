@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.periods import Period
-from wardline.plans import kpi07, kpi19, kpi22, kpi24, kpi53, kpi55, kpi187, scorecard
+from wardline.plans import kpi07, kpi19, kpi22, kpi24, kpi53, kpi55, scorecard
 from wardline.plans.worklists import WORKLISTS, sort_columns
 from wardline.session import output_root, run_date, source_tag
 from wardline.sources.sinks import is_complete, replace_table, write_division_fanout
