@@ -35,11 +35,18 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}Relati
 
 @dataclass(frozen=True)
 class ReportLayout:
-    """Where the data sits in a workbook and which columns to bind by header text."""
+    """Where the data sits in a workbook and how its columns are bound.
 
-    columns: tuple[tuple[str, str, str], ...]  # (header text, column name, Spark type)
+    ``columns`` holds ``(source, column name, Spark type)``. By default ``source`` is the
+    header text and the header row follows ``title_rows`` banner rows. With
+    ``by_letter`` the sheet has no usable header: ``source`` is a column letter such as
+    ``"C"``, and data starts right after ``title_rows`` rows.
+    """
+
+    columns: tuple[tuple[str, str, str], ...]
     title_rows: int = 1
     footer_rows: int = 0
+    by_letter: bool = False
 
 
 def _header_key(text: str | None) -> str:
@@ -111,15 +118,20 @@ def decode_workbook(content: bytes) -> list[tuple[int, list[str | None]]]:
 
 
 def _data_rows(rows, layout: ReportLayout) -> Iterator[tuple[int, list[str | None]]]:
-    header_at = layout.title_rows
-    if len(rows) <= header_at:
-        return
-    header = [_header_key(h) for h in rows[header_at][1]]
-    positions = []
-    for text, _name, _type in layout.columns:
-        key = _header_key(text)
-        positions.append(header.index(key) if key in header else None)
-    body = rows[header_at + 1: len(rows) - layout.footer_rows if layout.footer_rows else None]
+    if layout.by_letter:
+        positions = [_column_index(letter) for letter, _name, _type in layout.columns]
+        first = layout.title_rows
+    else:
+        header_at = layout.title_rows
+        if len(rows) <= header_at:
+            return
+        header = [_header_key(h) for h in rows[header_at][1]]
+        positions = []
+        for text, _name, _type in layout.columns:
+            key = _header_key(text)
+            positions.append(header.index(key) if key in header else None)
+        first = header_at + 1
+    body = rows[first: len(rows) - layout.footer_rows if layout.footer_rows else None]
     for row_no, (_sheet_row, cells) in enumerate(body, start=1):
         yield row_no, [cells[p] if p is not None and p < len(cells) else None for p in positions]
 
@@ -163,6 +175,24 @@ def scan_workbooks(spark: SparkSession, root: str, layout: ReportLayout, pattern
     )
 
 
+# Prescription export: columns by sheet letter; 12 banner rows above the data, 18 footer rows.
+PRESCRIPTIONS_LAYOUT = ReportLayout(
+    columns=(
+        ("C", "serial_no", "string"),
+        ("D", "issued_on", "string"),
+        ("E", "doctor", "string"),
+        ("I", "insurance_no", "string"),
+        ("L", "person", "string"),
+        ("N", "category_code", "string"),
+        ("P", "address", "string"),
+        ("S", "drug", "string"),
+        ("X", "quantity", "double"),
+    ),
+    title_rows=12,
+    footer_rows=18,
+    by_letter=True,
+)
+
 # Certificate export: header texts of the source system and the columns they bind to.
 CERTIFICATES_LAYOUT = ReportLayout(
     columns=(
