@@ -16,8 +16,8 @@ from wardline.constants import OFF_SCHEDULE, RED_AFTER_DAYS, WEEKDAY_NAMES, YELL
 REPORT_TS_SHAPE = r"^\d{1,2}\.\d{1,2}\.\d{4} \d{1,2}:\d{2}:\d{2}$"
 REPORT_TS_FORMAT = "d.M.yyyy H:mm:ss"
 
-# Day-first dates, optionally followed by a time: 07.09.2026 or 07.09.2026 00:00:00.
-DAY_FIRST_SHAPE = r"^\d{2}\.\d{2}\.\d{4}( \d{2}:\d{2}:\d{2})?$"
+# Day-first dates, optionally followed by a valid 24-hour time: 07.09.2026 or 07.09.2026 00:00:00.
+DAY_FIRST_SHAPE = r"^\d{2}\.\d{2}\.\d{4}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
 DAY_FIRST_DATE_SHAPE = r"^\d{2}\.\d{2}\.\d{4}$"
 ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -34,10 +34,13 @@ def parse_report_date(text: Column) -> Column:
 
 
 def parse_day_first_date(text: Column) -> Column:
-    """Date of ``dd.MM.yyyy`` text with an optional `` HH:mm:ss`` part; null otherwise."""
-    with_time = F.try_to_timestamp(text, F.lit("dd.MM.yyyy HH:mm:ss"))
-    date_only = F.try_to_timestamp(text, F.lit("dd.MM.yyyy"))
-    return F.when(text.rlike(DAY_FIRST_SHAPE), F.coalesce(with_time, date_only)).cast("date")
+    """Date of ``dd.MM.yyyy`` text with an optional `` HH:mm:ss`` part; null otherwise.
+
+    The shape, time included, is checked by the pattern, so only the date part is parsed:
+    a failed parse costs an exception inside Spark, which then happens only for impossible
+    calendar dates, not for every text without a time.
+    """
+    return F.when(text.rlike(DAY_FIRST_SHAPE), F.try_to_date(F.substring(text, 1, 10), "dd.MM.yyyy"))
 
 
 def parse_strict_day_first_date(text: Column) -> Column:
