@@ -24,7 +24,7 @@ from wardline.operators.dedupe import first_per_key
 from wardline.plans.kpi53 import followup_cards, in_cohort, link_cards
 from wardline.session import fresh_folder, ship_to_executors
 from wardline.sources.tables import FILE_ORDER, Tables
-from wardline.streaming.sources import read_stream
+from wardline.streaming.sources import MAX_FILES_PER_BATCH, read_stream
 
 CALL_COLUMNS = ("surname", "age", "exported_at", "file_name", "row_no", "called_on", "smp_diagnosis",
                 "enrolled_on")
@@ -47,7 +47,12 @@ def qualifying_calls(calls: DataFrame, org_id: int = HOME_ORG_ID) -> DataFrame:
 
 
 def earlier_calls(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the key's earliest new call when it precedes the stored first call."""
+    """Emit the key's earliest new call when it precedes the stored first call.
+
+    A key's rows of a micro-batch arrive as Arrow-sized chunks; only the earliest row
+    seen so far is kept, so even a very common (surname, age) never holds more than one
+    chunk in memory.
+    """
     best = None
     for pdf in batches:
         if pdf.empty:
@@ -70,7 +75,7 @@ def alert_stream(calls: DataFrame) -> DataFrame:
     )
 
 
-def start_alerts(spark: SparkSession, folder: str, root: str, max_files: int | None = None,
+def start_alerts(spark: SparkSession, folder: str, root: str, max_files: int | None = MAX_FILES_PER_BATCH,
                  available_now: bool = True):
     alerts_path = f"{root}/alerts"
     ship_to_executors(spark)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.plans.bookings_merge import history_table, keyed_bookings
 from wardline.session import fresh_folder
 from wardline.sources import keyed_history
-from wardline.streaming.sources import read_stream
+from wardline.streaming.sources import MAX_FILES_PER_BATCH, read_stream
 
 
-def start_bookings_landing(spark: SparkSession, folder: str, root: str, max_files: int | None = None,
+def start_bookings_landing(spark: SparkSession, folder: str, root: str, max_files: int | None = MAX_FILES_PER_BATCH,
                            available_now: bool = True):
     """Start the landing stream; returns the running query."""
     history_path = f"{root}/history"

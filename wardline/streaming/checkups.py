@@ -18,7 +18,7 @@ from wardline.functions.dates import parse_report_date
 from wardline.functions.divisions import division_by_prefix
 from wardline.session import fresh_folder
 from wardline.sources import keyed_history
-from wardline.streaming.sources import read_stream
+from wardline.streaming.sources import MAX_FILES_PER_BATCH, read_stream
 
 
 def passed_rows(rows: DataFrame, org_id: int = HOME_ORG_ID) -> DataFrame:
@@ -40,7 +40,7 @@ def day_counts(history: DataFrame, days) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("passed"))
 
 
-def start_daily_counts(spark: SparkSession, folder: str, root: str, max_files: int | None = None,
+def start_daily_counts(spark: SparkSession, folder: str, root: str, max_files: int | None = MAX_FILES_PER_BATCH,
                        available_now: bool = True):
     """Start the counting stream; each micro-batch replaces the days it touched."""
     history_path, result_path = f"{root}/history", f"{root}/result"
