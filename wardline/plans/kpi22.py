@@ -5,9 +5,10 @@ day) that had a valid booking in the prescription office on the same day. Around
 the worklists staff use to fix the rate: prescriptions issued today whose holder has no
 valid booking at all, and past no-shows who nevertheless got a prescription.
 
-Plan shape: both sides are reduced to one row per (person, day) with a pre-aggregated
-``groupBy``, so the join that follows is one-to-one and skew-free even when a single
-placeholder patient holds a large share of booking rows.
+Plan shape: both sides are reduced to one row per (person, day), the first in file order,
+with a window limit that Spark applies in every map task before the shuffle; the join
+that follows is one-to-one and skew-free even when a single placeholder patient holds a
+large share of booking rows.
 """
 
 from __future__ import annotations
