@@ -13,6 +13,7 @@ from wardline.plans import (
     bookings_merge,
     checkups_sql,
     history,
+    identity,
     ingest,
     ingest_sql,
     kpi07,
@@ -97,6 +98,7 @@ CASES = {
                                          landing_sql.AMBULANCE_ALERTS_SQL),
     "kpi22_daily_history": (history.kpi22_daily_history, landing_sql.KPI22_DAILY_HISTORY_SQL),
     "scorecard_history": (history.scorecard_history, landing_sql.SCORECARD_HISTORY_SQL),
+    "patient_identity_clusters": (identity.patient_identity_clusters, landing_sql.IDENTITY_CLUSTERS_SQL),
 }
 
 

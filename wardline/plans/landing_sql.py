@@ -169,3 +169,30 @@ LEFT JOIN k07 a ON a.as_of = k.as_of AND a.division = k.division AND a.is_total
 LEFT JOIN k22 b ON b.as_of = k.as_of AND b.division = k.division AND b.is_total = k.is_total
 LEFT JOIN k55 c ON c.as_of = k.as_of AND c.division = k.division AND c.is_total = k.is_total
 """
+
+# Connected name/card clusters as the closure of reachable pairs (fine for a check, where
+# components are small; the Spark job uses star contraction instead).
+IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE rows AS (
+    SELECT 'name:' || upper(trim(coalesce(last_name, ''))) || ' ' || upper(trim(coalesce(first_name, ''))) || ' '
+               || upper(trim(coalesce(middle_name, ''))) || '|' || coalesce(CAST(birth_year AS VARCHAR), '')
+               AS name_id,
+           CASE WHEN mkab_number IS NOT NULL THEN 'card:' || mkab_number END AS card_id
+    FROM visits
+),
+nodes AS (
+    SELECT name_id AS node FROM rows UNION SELECT card_id FROM rows WHERE card_id IS NOT NULL
+),
+edges AS (
+    SELECT name_id AS a, card_id AS b FROM rows WHERE card_id IS NOT NULL
+    UNION SELECT card_id, name_id FROM rows WHERE card_id IS NOT NULL
+),
+reach(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, e.b FROM reach r JOIN edges e ON e.a = r.other
+)
+SELECT split_part(node, ':', 1) AS kind, substr(node, strpos(node, ':') + 1) AS node,
+       min(other) AS cluster, count(DISTINCT other) AS size
+FROM reach GROUP BY node
+"""
