@@ -70,6 +70,7 @@ CASES = {
     "scorecard_publish": (scorecard.publish, scorecard_sql.PUBLISH_SQL),
     "division_of": (lookups.division_of_report, lookups_sql.DIVISION_OF_SQL),
     "division_by_prefix": (lookups.division_by_prefix_report, lookups_sql.DIVISION_BY_PREFIX_SQL),
+    "legacy_division_map": (lookups.legacy_division_report, lookups_sql.LEGACY_DIVISION_SQL),
     "normalize_person_name": (lookups.normalize_person_name_report, lookups_sql.NORMALIZE_PERSON_NAME_SQL),
     "parse_report_date": (lookups.parse_report_date_report, lookups_sql.PARSE_REPORT_DATE_SQL),
     "parse_flexible_date": (lookups.parse_flexible_date_report, lookups_sql.PARSE_FLEXIBLE_DATE_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from wardline.constants import LEGACY_DIVISION_RULES
 from wardline.plans.sql_rules import (
     day_first_date,
     division_by_prefix,
@@ -93,3 +94,23 @@ EXPORT_FILE_INVENTORY_SQL = "\nUNION ALL\n".join(
 FROM {t} GROUP BY file_name"""
     for t in REPORT_TABLES
 )
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _legacy_case(c: str) -> str:
+    branches = " ".join(
+        f"WHEN contains({c}, {_quoted(needle)}) THEN {_quoted(division)}"
+        for needle, division in LEGACY_DIVISION_RULES
+    )
+    return f"CASE {branches} ELSE {c} END"
+
+
+LEGACY_DIVISION_SQL = f"""
+SELECT unit, {_legacy_case("unit")} AS division FROM (
+    SELECT unit FROM prescriptions UNION SELECT unit FROM certificates UNION SELECT unit FROM palliative_register
+    UNION SELECT unit FROM checkups UNION SELECT division FROM bookings UNION SELECT division FROM doctor_schedule
+)
+"""
