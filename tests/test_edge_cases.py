@@ -6,6 +6,8 @@ Names, cards and numbers below are made up for the tests.
 from __future__ import annotations
 
 import datetime
+import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -184,3 +186,20 @@ def test_palliative_match_with_missing_middle_name(spark):
     assert [(r["tap_date"], r["visit_count"], r["band"]) for r in latest] == [
         (datetime.date(2026, 11, 20), 2, "")
     ]
+
+
+def test_published_scorecard_is_replaced_whole_with_header_first(spark):
+    folder = write_tables(spark, {
+        "checkups": [],
+        "division_plan": [{"division": "ОСП 1", "weekly_target": 4}],
+        "bookings": [],
+        "prescriptions": [],
+        "certificates": [],
+    })
+    target = os.path.join(tempfile.mkdtemp(prefix="wardline-published-"), "scorecard")
+    for _ in range(2):
+        scorecard.write_published(scorecard.publish(spark, folder, AS_OF), target)
+    lines = spark.read.option("header", True).csv(target).collect()
+    assert [(r["line_no"], r["division"]) for r in lines] == [
+        ("0", "Подразделение"), ("1", "ОСП 1"), ("2", "ВСЕГО"),
+    ]

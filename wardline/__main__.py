@@ -73,7 +73,8 @@ def main(argv=None) -> None:
         jobs = _jobs()
         if args.name not in jobs:
             parser.error(f"unknown job; choose one of: {', '.join(sorted(jobs))}")
-        jobs[args.name](spark, args.tables).show(1000, truncate=False)
+        result = jobs[args.name](spark, args.tables)
+        result.orderBy(*result.columns).show(1000, truncate=False)
 
 
 if __name__ == "__main__":
