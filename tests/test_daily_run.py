@@ -1,36 +1,96 @@
-"""The daily run writes every output once, keeps finished ones and redoes unfinished ones."""
+"""The daily run resumes after a stop, redoes finished days and copes with days without rows."""
 
 from __future__ import annotations
 
 import datetime
 import os
+import shutil
 import tempfile
-from urllib.parse import urlparse
+
+import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_folder
-from wardline.plans import daily_run
+from wardline import __main__
+from wardline.plans import daily_run, history, kpi22, kpi24, kpi55
+from wardline.sources.sinks import replace_table
+
+AS_OF = datetime.date(2026, 11, 29)
+QUIET_DAY = datetime.date(2020, 1, 1)
+
+
+def _copied_tables() -> str:
+    folder = tempfile.mkdtemp(prefix="wardline-landed-")
+    for name in os.listdir(data_folder("sf0.001")):
+        source = os.path.join(data_folder("sf0.001"), name)
+        if os.path.isfile(source):
+            os.makedirs(os.path.join(folder, name))
+            shutil.copyfile(source, os.path.join(folder, name, "part-0.parquet"))
+    return folder
+
+
+def _statuses(report) -> dict[str, str]:
+    return {name: status for name, _path, status in report}
+
+
+def test_stopped_run_resumes_and_finished_day_is_redone_with_late_files(spark, monkeypatch):
+    root, folder = tempfile.mkdtemp(prefix="wardline-daily-"), _copied_tables()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(daily_run, "write_division_fanout", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            daily_run.run_day(spark, folder, AS_OF, root)
+    report = daily_run.run_day(spark, folder, AS_OF, root)
+    assert _statuses(report)["scorecard"] == "kept" and _statuses(report)["kpi24_worklist"] == "written"
+    paths = {name: path for name, path, _status in report}
+    before = spark.read.parquet(paths["kpi55_issue_rate"]).where("is_total").first().required
+
+    late = spark.read.parquet(f"{folder}/certificates.parquet").where("required = 1").withColumn("file_name", F.lit("late.xlsx"))
+    late.coalesce(1).write.mode("append").parquet(f"{folder}/certificates.parquet")
+    again = daily_run.run_day(spark, folder, AS_OF, root)
+    assert set(_statuses(again).values()) == {"written"}
+    assert {name: path for name, path, _status in again} == paths
+    assert spark.read.parquet(paths["kpi55_issue_rate"]).where("is_total").first().required > before
+    card = spark.read.option("header", True).csv(paths["scorecard_published"])
+    assert card.where("line_no = 0").count() == 1
+
+
+def test_day_without_rows(spark):
+    spark.conf.set("spark.wardline.output.dir", tempfile.mkdtemp(prefix="wardline-out-"))
+    rows = {r.output: r.rows for r in daily_run.daily_kpi_run(spark, data_folder("sf0.001"), QUIET_DAY).collect()}
+    assert rows["kpi22_unbooked_today"] == rows["kpi24_worklist"] == rows["kpi55_worklist"] == 0
+    assert rows["kpi22_division_rate"] == 1
+
+
+@pytest.mark.parametrize("job, counts", [
+    (kpi22.division_rate, ("prescriptions", "matched")),
+    (kpi24.remote_share, ("matched", "unmatched")),
+    (kpi55.issue_rate, ("required", "missing")),
+])
+def test_empty_period_still_has_its_total(spark, job, counts):
+    rows = job(spark, data_folder("sf0.001"), QUIET_DAY).collect()
+    assert len(rows) == 1 and rows[0].is_total and rows[0].pct is None
+    assert [rows[0][c] for c in counts] == [0, 0]
 
 
-def _local(path: str) -> str:
-    return urlparse(path).path if path.startswith("file:") else path
+def test_empty_period_has_its_organisation_row(spark):
+    rows = kpi22.unit_division_rollup(spark, data_folder("sf0.001"), QUIET_DAY).collect()
+    assert [(r.grain, r.division, r.prescriptions, r.pct) for r in rows] == [("org", None, 0, None)]
 
 
-def test_rerun_keeps_finished_outputs_and_redoes_unfinished(spark):
-    root = tempfile.mkdtemp(prefix="wardline-daily-")
-    folder = data_folder("sf0.001")
-    as_of = datetime.date(2026, 11, 29)
-    first = daily_run.run_day(spark, folder, as_of, root)
-    assert first and all(status == "written" for _name, _path, status in first)
-    names = [name for name, _path, _status in first]
-    assert "scorecard_published" in names and "kpi24_worklist" in names
-    assert any(name.startswith("kpi07_weekday_summary_2026-11-23_2026-11-29") for name in names)
+def test_backfill_clears_a_day_that_became_empty(spark):
+    spark.conf.set("spark.wardline.output.dir", tempfile.mkdtemp(prefix="wardline-out-"))
+    folder = _copied_tables()
+    assert history.kpi22_daily_history(spark, folder, AS_OF, AS_OF).count() > 1
+    none = spark.read.parquet(f"{data_folder('sf0.001')}/prescriptions.parquet").limit(0)
+    replace_table(none, f"{folder}/prescriptions.parquet")
+    spark.catalog.refreshByPath(folder)
+    assert history.kpi22_daily_history(spark, folder, AS_OF, AS_OF).count() == 1
 
-    second = daily_run.run_day(spark, folder, as_of, root)
-    assert all(status == "kept" for _name, _path, status in second)
 
-    # A stop before the scorecard's commit: its marker never got written.
-    scorecard_path = next(path for name, path, _s in first if name == "scorecard")
-    os.remove(os.path.join(_local(scorecard_path), "_SUCCESS"))
-    third = {name: status for name, _path, status in daily_run.run_day(spark, folder, as_of, root)}
-    assert third["scorecard"] == "written"
-    assert all(status == "kept" for name, status in third.items() if name != "scorecard")
+def test_all_rows_are_printed(spark, capsys):
+    __main__.print_rows(spark.range(1500))
+    assert len(capsys.readouterr().out.splitlines()) == 1501

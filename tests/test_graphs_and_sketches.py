@@ -87,19 +87,10 @@ def _exact_reach(folder):
     }
 
 
-@pytest.mark.parametrize("exact_below", [reach.EXACT_BELOW, 0])
-def test_reach_within_five_percent_and_exact_when_small(spark, exact_below):
+def test_reach_is_exact_for_every_group(spark):
     folder = data_folder("sf0.1")
-    exact = _exact_reach(folder)
-    got = reach.reach_frame(reach.holder_weeks(spark.read.parquet(os.path.join(folder, "prescriptions.parquet"))),
-                            exact_below=exact_below).collect()
-    assert len(got) == len(exact)
-    for row in got:
-        true = exact[(row["division"], row["week_start"])]
-        if exact_below and true < 100:
-            assert row["reach"] == true
-        else:
-            assert abs(row["reach"] - true) <= 0.05 * true
+    got = reach.reach_frame(reach.holder_weeks(spark.read.parquet(os.path.join(folder, "prescriptions.parquet")))).collect()
+    assert {(r["division"], r["week_start"]): r["reach"] for r in got} == _exact_reach(folder)
 
 
 def test_division_fanout_keeps_order_and_drops_division(spark):

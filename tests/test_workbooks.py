@@ -5,11 +5,15 @@ Names and numbers in the sheets are made up for the test.
 
 from __future__ import annotations
 
+import datetime
 import io
 import os
 import tempfile
 import zipfile
 
+import pytest
+
+from wardline.sources.visit_log import visit_log_scan
 from wardline.sources.workbooks import ReportLayout, decode_workbook, scan_workbooks
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -62,7 +66,7 @@ def test_scan_by_header_and_by_letter(spark):
     by_header = ReportLayout(
         columns=(("Фамилия", "surname", "string"), ("Номер справки", "certificate_no", "string"),
                  ("Возраст", "age", "int"), ("Нет такого", "absent", "string")),
-        title_rows=1, footer_rows=1,
+        title_rows=1, footer_rows=1, optional=frozenset({"absent"}),
     )
     got = scan_workbooks(spark, root, by_header, pattern="a.xlsx")
     assert [tuple(r) for r in got.select("file_name", "row_no", "surname", "certificate_no", "age", "absent")
@@ -75,3 +79,45 @@ def test_scan_by_header_and_by_letter(spark):
     got = scan_workbooks(spark, root, by_letter, pattern="b.xlsx")
     assert [tuple(r) for r in got.select("file_name", "row_no", "serial_no", "issued_on")
             .orderBy("row_no").collect()] == [("b.xlsx", 1, "S-1", "01.11.2026"), ("b.xlsx", 2, "S-2", None)]
+
+
+def test_rows_left_out_of_the_sheet_move_nothing(spark):
+    root = tempfile.mkdtemp(prefix="wardline-books-")
+    sheet = _sheet([[None], ["b", "a"], [1, "x"], [None], [2, "y"]])
+    archive = zipfile.ZipFile(io.BytesIO(sheet))
+    xml = archive.read("xl/worksheets/sheet1.xml").decode().replace('<row r="1"></row>', "").replace('<row r="4"></row>', "")
+    with zipfile.ZipFile(os.path.join(root, "a.xlsx"), "w") as out:
+        out.writestr("xl/worksheets/sheet1.xml", xml)
+    layout = ReportLayout(columns=(("a", "a", "string"), ("b", "b", "int")), title_rows=1)
+    got = scan_workbooks(spark, root, layout).select("row_no", "a", "b").orderBy("row_no").collect()
+    assert [tuple(r) for r in got] == [(1, "x", 1), (3, "y", 2)]
+
+
+def test_missing_header_is_named(spark):
+    root = tempfile.mkdtemp(prefix="wardline-books-")
+    with open(os.path.join(root, "a.xlsx"), "wb") as handle:
+        handle.write(_sheet([["Отчёт"], ["a"], ["x"]]))
+    layout = ReportLayout(columns=(("a", "a", "string"), ("Врач", "doctor", "string")))
+    with pytest.raises(Exception, match="Врач"):
+        scan_workbooks(spark, root, layout).collect()
+
+
+def test_serial_numbers_become_dates(spark):
+    root = tempfile.mkdtemp(prefix="wardline-books-")
+    with open(os.path.join(root, "a.xlsx"), "wb") as handle:
+        handle.write(_sheet([["day", "text", "time"], [46272, 46272, 46272.5], ["2026-09-07", "07.09.2026", "7.9.2026 1:02:03"]]))
+    layout = ReportLayout(
+        columns=(("day", "day", "date"), ("text", "text", "string"), ("time", "time", "string")),
+        title_rows=0, day_texts=frozenset({"text"}), time_texts=frozenset({"time"}),
+    )
+    got = scan_workbooks(spark, root, layout).select("day", "text", "time").orderBy("row_no").collect()
+    day = datetime.date(2026, 9, 7)
+    assert [tuple(r) for r in got] == [(day, "07.09.2026", "07.09.2026 12:00:00"), (day, "07.09.2026", "7.9.2026 1:02:03")]
+
+
+def test_doubled_quotes_stay_in_their_cell(spark):
+    root = tempfile.mkdtemp(prefix="wardline-csv-")
+    with open(os.path.join(root, "a.csv"), "w", encoding="utf-8") as handle:
+        handle.write('last_name,first_name,middle_name,birth_year,mkab_number,tap_date\n"A ""B"", C",D,,1950,7,2026-09-07\n')
+    row = visit_log_scan(spark, root).first()
+    assert (row.last_name, row.first_name, row.birth_year) == ('A "B", C', "D", 1950)

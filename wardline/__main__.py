@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from wardline.session import AS_OF_KEY, HISTORY_FROM_KEY, HISTORY_TO_KEY, OUTPUT_KEY, build_session
 
 
@@ -38,6 +40,13 @@ def _jobs():
     }
 
 
+def print_rows(result: DataFrame) -> None:
+    """Print all rows, tab-separated under a header, one partition at a time."""
+    print(*result.columns, sep="\t")
+    for row in result.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="wardline")
     parser.add_argument("command", choices=["daily", "history", "job"])
@@ -64,17 +73,17 @@ def main(argv=None) -> None:
     if args.command == "daily":
         from wardline.plans.daily_run import daily_kpi_run
 
-        daily_kpi_run(spark, args.tables).show(100, truncate=False)
+        print_rows(daily_kpi_run(spark, args.tables))
     elif args.command == "history":
         from wardline.plans.history import scorecard_history
 
-        scorecard_history(spark, args.tables).orderBy("as_of", "is_total", "division").show(1000, truncate=False)
+        print_rows(scorecard_history(spark, args.tables).orderBy("as_of", "is_total", "division"))
     else:
         jobs = _jobs()
         if args.name not in jobs:
             parser.error(f"unknown job; choose one of: {', '.join(sorted(jobs))}")
         result = jobs[args.name](spark, args.tables)
-        result.orderBy(*result.columns).show(1000, truncate=False)
+        print_rows(result.orderBy(*result.columns))
 
 
 if __name__ == "__main__":

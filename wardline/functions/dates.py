@@ -2,7 +2,7 @@
 
 Every parser is strict about the whole text (a regular expression gates the shape) and
 returns null instead of failing for junk such as empty text, ``нет данных`` or
-``31.02.2026``; ``try_to_timestamp`` rejects impossible calendar values.
+``31.02.2026``; ``try_to_date`` rejects impossible calendar values.
 """
 
 from __future__ import annotations
@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from wardline.constants import OFF_SCHEDULE, RED_AFTER_DAYS, WEEKDAY_NAMES, YELLOW_AFTER_DAYS
 
 # Report timestamps: day.month.year hour:minute:second, day/month/hour padding optional.
-REPORT_TS_SHAPE = r"^\d{1,2}\.\d{1,2}\.\d{4} \d{1,2}:\d{2}:\d{2}$"
-REPORT_TS_FORMAT = "d.M.yyyy H:mm:ss"
+REPORT_TS_SHAPE = r"^(\d{1,2}\.\d{1,2}\.\d{4}) ([01]?\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
+REPORT_DAY_FORMAT = "d.M.yyyy"
 
 # Day-first dates, optionally followed by a valid 24-hour time: 07.09.2026 or 07.09.2026 00:00:00.
-DAY_FIRST_SHAPE = r"^\d{2}\.\d{2}\.\d{4}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
-DAY_FIRST_DATE_SHAPE = r"^\d{2}\.\d{2}\.\d{4}$"
-ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
+DAY_FIRST_SHAPE = r"^\d{2}\.\d{2}\.\d{4}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+DAY_FIRST_DATE_SHAPE = r"^\d{2}\.\d{2}\.\d{4}\z"
+ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_report_ts(text: Column) -> Column:
     """Naive timestamp of report text like ``7.9.2026 4:48:26``; null for junk."""
-    parsed = F.try_to_timestamp(text, F.lit(REPORT_TS_FORMAT))
-    return F.when(text.rlike(REPORT_TS_SHAPE), parsed).cast("timestamp_ntz")
+    shaped = F.when(text.rlike(REPORT_TS_SHAPE), text)
+    day, hour, minute, second = (F.regexp_extract(shaped, REPORT_TS_SHAPE, i) for i in range(1, 5))
+    clock = F.make_dt_interval(F.lit(0), hour.cast("int"), minute.cast("int"), second.cast("decimal(18,6)"))
+    return F.try_to_date(day, REPORT_DAY_FORMAT).cast("timestamp_ntz") + clock
 
 
 def parse_report_date(text: Column) -> Column:
@@ -45,14 +47,12 @@ def parse_day_first_date(text: Column) -> Column:
 
 def parse_strict_day_first_date(text: Column) -> Column:
     """Date of exactly ``dd.MM.yyyy`` text; null otherwise."""
-    parsed = F.try_to_timestamp(text, F.lit("dd.MM.yyyy"))
-    return F.when(text.rlike(DAY_FIRST_DATE_SHAPE), parsed).cast("date")
+    return F.when(text.rlike(DAY_FIRST_DATE_SHAPE), F.try_to_date(text, "dd.MM.yyyy"))
 
 
 def parse_iso_date(text: Column) -> Column:
     """Date of ``yyyy-MM-dd`` text; null otherwise (``0000-00-00`` included)."""
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))
-    return F.when(text.rlike(ISO_DATE_SHAPE), parsed).cast("date")
+    return F.when(text.rlike(ISO_DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def week_start(day: Column) -> Column:

@@ -38,7 +38,9 @@ def large_star(edges: DataFrame) -> DataFrame:
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select(
         "u", F.least("u", "m").alias("m")
     )
-    pairs = both.where(F.col("v") > F.col("u")).join(smallest, "u").select(
+    # A null-safe condition makes Spark shuffle both sides for this join, so it can split a hub's partition.
+    larger = both.where(F.col("v") > F.col("u")).withColumnRenamed("u", "hub")
+    pairs = larger.join(smallest, F.col("hub").eqNullSafe(F.col("u"))).select(
         F.col("v").alias("x"), F.col("m").alias("y")
     )
     return _normalise(pairs)
@@ -47,7 +49,7 @@ def large_star(edges: DataFrame) -> DataFrame:
 def small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    to_min = edges.join(smallest, "a").select(F.col("b").alias("x"), F.col("m").alias("y"))
+    to_min = edges.withColumnRenamed("a", "hub").join(smallest, F.col("hub").eqNullSafe(F.col("a"))).select(F.col("b").alias("x"), F.col("m").alias("y"))
     own = smallest.select(F.col("a").alias("x"), F.col("m").alias("y"))
     return _normalise(to_min.unionByName(own))
 
@@ -65,19 +67,15 @@ def is_star_forest(edges: DataFrame) -> bool:
     return offending.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(node, component)`` for every node; the component id is its smallest node.
 
     ``nodes`` has a ``node`` column; ``pairs`` has ``x`` and ``y`` node columns.
     """
     checkpoint_root(nodes.sparkSession)
     edges = _normalise(pairs).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if is_star_forest(edges):
-            break
+    while not is_star_forest(edges):
         edges = small_star(large_star(edges)).checkpoint(eager=True)
-    else:
-        raise RuntimeError("connected components did not converge")
     centre = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.select("node").distinct().join(centre, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")

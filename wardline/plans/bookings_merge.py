@@ -7,12 +7,14 @@ files, or stop and resume without losing or duplicating rows.
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import week_start
 from wardline.functions.names import normalize_person_name
-from wardline.session import fresh_folder
+from wardline.session import job_folder
 from wardline.sources import keyed_history
 from wardline.sources.tables import Tables
 
@@ -49,7 +51,9 @@ def merge_by_week(spark: SparkSession, bookings: DataFrame, root: str) -> DataFr
     week = week_start(F.to_date("exported_at"))
     weeks = sorted(r[0] for r in bookings.select(week.alias("w")).distinct().collect())
     for batch_id, first_day in enumerate(weeks):
-        merge_batch(spark, bookings.where(week == F.lit(first_day)), history_path, processed_path, batch_id)
+        exported = F.col("exported_at")  # its range prunes files; the week's expression can't
+        start, end = (datetime.combine(first_day + timedelta(days=n), time()) for n in (0, 7))
+        merge_batch(spark, bookings.where((exported >= F.lit(start)) & (exported < F.lit(end))), history_path, processed_path, batch_id)
     return history_table(spark, history_path)
 
 
@@ -58,6 +62,6 @@ def history_table(spark: SparkSession, history_path: str) -> DataFrame:
 
 
 def bookings_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Land all booking files into a fresh keyed history, batch by batch."""
-    root = fresh_folder(spark, "bookings-merge")
+    """Land the booking files that the keyed history lacks, batch by batch, and return it whole."""
+    root = job_folder(spark, "bookings-merge", folder)
     return merge_by_week(spark, Tables(spark, folder).bookings, root)

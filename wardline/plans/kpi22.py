@@ -31,7 +31,7 @@ from wardline.functions.names import is_summary_row, normalize_person_name, pers
 from wardline.functions.periods import Period
 from wardline.functions.rates import pct_divided_first, pct_scaled_first, score_points
 from wardline.operators.dedupe import first_per_key
-from wardline.operators.totals import count_where, rollup_with_total
+from wardline.operators.totals import count_where, rollup_with_total, with_row
 from wardline.session import run_date
 from wardline.sources.tables import FILE_ORDER, Tables
 
@@ -219,8 +219,12 @@ def unit_division_rollup(spark: SparkSession, folder: str, as_of: date | None =
     grain = F.when(F.col("_gd") == 1, F.lit("org")).when(F.col("_gu") == 1, F.lit("division")).otherwise(
         F.lit("unit")
     )
-    return agg.select(
-        grain.alias("grain"),
+    whole = spark.range(1).select(
+        F.lit("org").alias("grain"), F.lit(None).cast("string").alias("division"), F.lit(None).cast("string").alias("unit")
+    )
+    rows = agg.select(grain.alias("grain"), "division", "unit", "prescriptions", "matched")
+    return with_row(rows, ["grain", "division", "unit"], whole).select(
+        "grain",
         "division",
         "unit",
         "prescriptions",

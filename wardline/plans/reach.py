@@ -1,11 +1,7 @@
-"""Approximate distinct prescription holders per division and week, for dashboards.
-
-Each group keeps a fixed-size HyperLogLog sketch (``hll_sketch_agg``, 2^14 buckets,
-about 0.8% relative standard error), so the estimate costs one pre-aggregated pass
-however many prescriptions there are, and sketches can be merged later into months or
-the whole organisation. Small groups, where a relative error would show as a wrong head
-count, are counted exactly instead: a group whose estimate is below ``exact_below`` holds
-few people by construction, so its exact distinct count is cheap.
+"""Distinct prescription holders per division and week, for dashboards.
+
+Every group is counted exactly, in two steps: one row per group and person, then a count.
+Both pre-aggregate before their shuffle, so a large division spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -18,9 +14,6 @@ from wardline.functions.divisions import division_of
 from wardline.functions.names import person_key
 from wardline.sources.tables import Tables
 
-LG_BUCKETS = 14
-EXACT_BELOW = 1000
-
 
 def holder_weeks(prescriptions: DataFrame) -> DataFrame:
     """``(division, week_start, person)`` per prescription with a holder and a valid date."""
@@ -32,22 +25,14 @@ def holder_weeks(prescriptions: DataFrame) -> DataFrame:
     ).where(F.col("week_start").isNotNull())
 
 
-def reach_frame(rows: DataFrame, lg_buckets: int = LG_BUCKETS, exact_below: int = EXACT_BELOW) -> DataFrame:
+def reach_frame(rows: DataFrame) -> DataFrame:
+    """``division, week_start, reach`` of ``holder_weeks``; a null person is nobody."""
     keys = ["division", "week_start"]
-    approx = rows.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("person", lg_buckets)).alias("approx")
-    )
-    small = approx.where(F.col("approx") < exact_below).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .groupBy(*keys, "person").agg(F.lit(1).alias("_one"))
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("reach")
+    return rows.groupBy(*keys, "person").agg(F.lit(1).alias("_one")).groupBy(*keys).agg(
+        F.count("person").cast("double").alias("reach")
     )
 
 
 def approx_patient_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct prescription holders per division and week."""
+    """Distinct prescription holders per division and week."""
     return reach_frame(holder_weeks(Tables(spark, folder).prescriptions))

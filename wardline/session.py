@@ -92,6 +92,11 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return _join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def job_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of a job over one input folder: a later call resumes from it."""
+    return _join(output_root(spark), f"{name}/{source_tag(source)}")
+
+
 def source_tag(folder: str) -> str:
     """A stable folder name for results derived from one input folder.
 

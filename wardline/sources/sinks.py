@@ -7,21 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.sources.keyed_history import _exists
-
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Overwrite one result table as a whole."""
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished (its commit marker exists)."""
-    return _exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
-def write_division_fanout(worklist: DataFrame, path: str, order: Sequence[Column],
-                          files_per_division: int = 4) -> None:
+def write_division_fanout(worklist: DataFrame, path: str, order: Sequence[Column]) -> None:
     """One output folder per division, without the division column, rows in ``order``.
 
     Rows are range-partitioned on (division, order), so a large division spreads over
@@ -29,9 +21,7 @@ def write_division_fanout(worklist: DataFrame, path: str, order: Sequence[Column
     order, each sorted within itself, so reading a division's files in name order gives
     the worklist in ``order``.
     """
-    spark = worklist.sparkSession
-    divisions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    ordered = worklist.repartitionByRange(divisions * files_per_division, F.col("division"), *order)
+    ordered = worklist.repartitionByRange(F.col("division"), *order)  # as many tasks as the rows need
     ordered.sortWithinPartitions(F.col("division"), *order).write.mode("overwrite").partitionBy(
         "division"
     ).parquet(path)

@@ -46,6 +46,7 @@ def scan_csv_exports(spark: SparkSession, root: str, schema: StructType = VISIT_
     raw = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')  # a quote inside a quoted cell is doubled
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
         .csv(root)

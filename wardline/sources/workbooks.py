@@ -22,7 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.session import ship_to_executors
@@ -40,13 +40,22 @@ class ReportLayout:
     ``columns`` holds ``(source, column name, Spark type)``. By default ``source`` is the
     header text and the header row follows ``title_rows`` banner rows. With
     ``by_letter`` the sheet has no usable header: ``source`` is a column letter such as
-    ``"C"``, and data starts right after ``title_rows`` rows.
+    ``"C"``, and data starts right after ``title_rows`` rows. Rows count by the numbers the
+    sheet gives them, so blank rows that it leaves out change nothing.
+
+    A header that the sheet lacks is an error unless its column is in ``optional``. Date
+    cells may hold text or the sheet's serial day numbers: columns of type ``date`` take
+    both, and text columns in ``day_texts`` or ``time_texts`` get a number as
+    ``dd.MM.yyyy`` or ``dd.MM.yyyy HH:mm:ss``.
     """
 
     columns: tuple[tuple[str, str, str], ...]
     title_rows: int = 1
     footer_rows: int = 0
     by_letter: bool = False
+    optional: frozenset[str] = frozenset()
+    day_texts: frozenset[str] = frozenset()
+    time_texts: frozenset[str] = frozenset()
 
 
 def _header_key(text: str | None) -> str:
@@ -118,22 +127,26 @@ def decode_workbook(content: bytes) -> list[tuple[int, list[str | None]]]:
 
 
 def _data_rows(rows, layout: ReportLayout) -> Iterator[tuple[int, list[str | None]]]:
+    cells_at = dict(rows)
+    last = max(cells_at, default=0) - layout.footer_rows
+    first = layout.title_rows + 1
     if layout.by_letter:
         positions = [_column_index(letter) for letter, _name, _type in layout.columns]
-        first = layout.title_rows
+    elif last < first:
+        return
     else:
-        header_at = layout.title_rows
-        if len(rows) <= header_at:
-            return
-        header = [_header_key(h) for h in rows[header_at][1]]
-        positions = []
-        for text, _name, _type in layout.columns:
-            key = _header_key(text)
-            positions.append(header.index(key) if key in header else None)
-        first = header_at + 1
-    body = rows[first: len(rows) - layout.footer_rows if layout.footer_rows else None]
-    for row_no, (_sheet_row, cells) in enumerate(body, start=1):
-        yield row_no, [cells[p] if p is not None and p < len(cells) else None for p in positions]
+        header = [_header_key(h) for h in cells_at.get(first, [])]
+        missing = [text for text, name, _type in layout.columns
+                   if _header_key(text) not in header and name not in layout.optional]
+        if missing:
+            raise ValueError(f"the sheet has no column {', '.join(missing)}")
+        keys = [_header_key(text) for text, _name, _type in layout.columns]
+        positions = [header.index(key) if key in header else None for key in keys]
+        first += 1
+    for row_no, sheet_row in enumerate(range(first, last + 1), start=1):
+        cells = cells_at.get(sheet_row, [])
+        if any(cell is not None for cell in cells):
+            yield row_no, [cells[p] if p is not None and p < len(cells) else None for p in positions]
 
 
 def _decoder(layout: ReportLayout):
@@ -151,6 +164,20 @@ def _decoder(layout: ReportLayout):
     return decode
 
 
+def _typed(cell: Column, name: str, kind: str, layout: ReportLayout) -> Column:
+    """A cell's text as its column's type, serial day numbers as dates."""
+    serial = F.when(cell.rlike(r"^\d+(\.\d+)?\z"), cell.cast("double"))
+    seconds = F.round(serial * 86400).cast("long")
+    moment = F.lit("1899-12-30").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    if kind == "date":
+        return F.coalesce(moment.cast("date"), cell.try_cast("date"))
+    if name in layout.day_texts:
+        return F.coalesce(F.date_format(moment, "dd.MM.yyyy"), cell)
+    if name in layout.time_texts:
+        return F.coalesce(F.date_format(moment, "dd.MM.yyyy HH:mm:ss"), cell)
+    return cell.try_cast(kind)
+
+
 def scan_workbooks(spark: SparkSession, root: str, layout: ReportLayout, pattern: str = "*.xlsx") -> DataFrame:
     """Typed rows of every workbook export under ``root``."""
     ship_to_executors(spark)
@@ -164,7 +191,7 @@ def scan_workbooks(spark: SparkSession, root: str, layout: ReportLayout, pattern
         _decoder(layout), "path string, mtime timestamp, row_no long, cells array<string>"
     )
     typed = [
-        F.get(F.col("cells"), i).try_cast(kind).alias(name)
+        _typed(F.get(F.col("cells"), i), name, kind, layout).alias(name)
         for i, (_header, name, kind) in enumerate(layout.columns)
     ]
     return decoded.select(
@@ -191,6 +218,7 @@ PRESCRIPTIONS_LAYOUT = ReportLayout(
     title_rows=12,
     footer_rows=18,
     by_letter=True,
+    day_texts=frozenset({"issued_on"}),
 )
 
 # Certificate export: header texts of the source system and the columns they bind to.
@@ -208,4 +236,5 @@ CERTIFICATES_LAYOUT = ReportLayout(
     ),
     title_rows=1,
     footer_rows=1,
+    time_texts=frozenset({"diagnosed_at"}),
 )
