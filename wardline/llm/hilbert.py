@@ -75,6 +75,11 @@ def _as_number(column: str, kind: T.DataType) -> Column:
     return F.nanvl(F.col(column).cast("double"), F.lit(None))
 
 
+def _bin(number: Column, cuts: Sequence[float]) -> Column:
+    """How many of the cuts a number exceeds; null exceeds none."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: F.coalesce(number > cut, F.lit(False))))
+
+
 def hilbert_shards(
     rows: DataFrame, dims: Sequence[str], tie: str, shards: int = SHARDS, bits: int = BITS
 ) -> DataFrame:
@@ -94,10 +99,7 @@ def hilbert_shards(
         F.count(F.lit(1)).alias("n"),
         *[F.percentile_approx(x, shares, 10_000).alias(f"cuts{i}") for i, x in enumerate(numbers.values())],
     ).first()
-    bins = [
-        F.size(F.filter(F.array(*map(F.lit, cuts[f"cuts{i}"] or [0.0])), lambda cut, x=x: F.coalesce(x > cut, F.lit(False))))
-        for i, x in enumerate(numbers.values())
-    ]
+    bins = [_bin(x, cuts[f"cuts{i}"] or []) for i, x in enumerate(numbers.values())]
     placed = running_total(
         kept.select(
             "row", curve_index(bins, bits).alias("curve"), F.xxhash64(f"row.{tie}").alias("mix"), F.col(f"row.{tie}").alias("tie")

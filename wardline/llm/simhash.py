@@ -158,6 +158,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns."""
+    """The document with the smallest id of each component, with all its columns.
+
+    Of rows that repeat an id and its text one stays. Rows without an id can't be named by
+    a component and all stay.
+    """
     firsts = near_duplicates(documents).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id"))
-    return documents.join(firsts, documents.doc_id == F.col("_kept_id"), "left_semi")
+    kept = documents.join(firsts, documents.doc_id == F.col("_kept_id"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(documents.where("doc_id is null"))
