@@ -123,7 +123,10 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     Needs ``doc_id``, ``source`` and ``text``.
     """
     copies = mix(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    turns = copies.where("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_taken_turn")
+    taken = copies.where("copies > 0").select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
+    # A hash table of the ids lets the texts stream by unsorted.
+    return (
+        documents.join(taken.hint("shuffle_hash"), documents.doc_id.eqNullSafe(taken._taken_id))
+        .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .drop("_taken_id", "_copies", "_turn")
     )
-    return documents.join(turns, documents.doc_id.eqNullSafe(turns._taken_id)).drop("_taken_id", "_taken_turn")
