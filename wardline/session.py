@@ -130,6 +130,9 @@ def _join(root: str, name: str) -> str:
 
 
 _SHIPPED_KEY = "spark.wardline.package.shipped"
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Rows that go to a Python worker at once unless the application sets its own number: texts may be long.
+_BATCH_ROWS = 1_000
 
 
 def ship_to_executors(spark: SparkSession) -> None:
@@ -138,9 +141,11 @@ def ship_to_executors(spark: SparkSession) -> None:
     Jobs that run Python on executors (grouped-map state functions, workbook decoding)
     pickle their functions by module name. When the package is not installed on the
     executors, a zip of it is distributed once per context with ``addPyFile``, exactly
-    as ``--py-files`` would.
+    as ``--py-files`` would. Batches for the workers are kept small in this session.
     """
     conf = spark.sparkContext.getConf()
+    if conf.get(_BATCH_KEY, None) is None:
+        spark.conf.set(_BATCH_KEY, str(_BATCH_ROWS))
     if spark.conf.get(_SHIPPED_KEY, None) == spark.sparkContext.applicationId or conf.get(_SHIPPED_KEY, None):
         return
     import zipfile
