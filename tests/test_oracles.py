@@ -28,6 +28,8 @@ from wardline.plans import (
     landing_sql,
     lookups,
     lookups_sql,
+    open_items,
+    open_items_sql,
     people_sql,
     quality,
     quality_sql,
@@ -66,6 +68,11 @@ CASES = {
     "doctor_division_conflicts": (kpi19.division_conflicts, people_sql.DIVISION_CONFLICTS_SQL),
     "kpi187_overdue_visits": (kpi187.overdue_visits, people_sql.OVERDUE_VISITS_SQL),
     "kpi187_latest_visit": (kpi187.latest_visit, people_sql.LATEST_VISIT_SQL),
+    "kpi187_monthly_coverage": (kpi187.monthly_coverage, people_sql.MONTHLY_COVERAGE_SQL),
+    "kpi22_name_mismatches": (kpi22.name_mismatches, kpi22_sql.NAME_MISMATCHES_SQL),
+    "kpi22_office_load": (kpi22.office_load, kpi22_sql.OFFICE_LOAD_SQL),
+    "kpi24_closure_lag": (kpi24.closure_lag, checkups_sql.CLOSURE_LAG_SQL),
+    "doctor_open_items": (open_items.doctor_open_items, open_items_sql.OPEN_ITEMS_SQL),
     "scorecard": (scorecard.scorecard, scorecard_sql.SCORECARD_SQL),
     "scorecard_publish": (scorecard.publish, scorecard_sql.PUBLISH_SQL),
     "division_of": (lookups.division_of_report, lookups_sql.DIVISION_OF_SQL),

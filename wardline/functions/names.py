@@ -30,6 +30,11 @@ def person_key(name: Column) -> Column:
     return F.upper(name)
 
 
+def plain_name(name: Column) -> Column:
+    """A name for comparing spellings: upper case, Ё as Е, single spaces and none outside."""
+    return F.trim(F.regexp_replace(F.translate(F.upper(name), "Ё", "Е"), " +", " "))
+
+
 def surname(name: Column) -> Column:
     """Text before the first space (the whole text when there is none; null stays null)."""
     return F.substring_index(name, " ", 1)

@@ -18,7 +18,7 @@ FIRST = "DATE '${first}'"
 
 _PASSED_ALL = f"""
 passed_all AS (
-    SELECT file_name, row_no, org_id, unit, person, record_no, doctor,
+    SELECT exported_at, file_name, row_no, org_id, unit, person, record_no, doctor,
            {report_date("closed_at")} AS closed_on, {division_by_prefix("unit")} AS division
     FROM {distinct_rows("checkups", f"close_reason = 'Обследование пройдено' AND exam_type IN {EXAM_TYPES}")}
     WHERE {report_date("closed_at")} IS NOT NULL
@@ -101,7 +101,7 @@ rows AS (
     SELECT division, false AS is_total, CAST(sum(n) AS BIGINT) AS matched, count_if(n = 0) AS unmatched
     FROM per_checkup GROUP BY division
     UNION ALL
-    SELECT 'ВСЕГО', true, CAST(sum(n) AS BIGINT), count_if(n = 0) FROM per_checkup HAVING count(*) > 0
+    SELECT 'ВСЕГО', true, CAST(coalesce(sum(n), 0) AS BIGINT), count(*) FILTER (n = 0) FROM per_checkup
 )
 SELECT division, is_total, matched, unmatched, {pct_divided_first("matched", "matched + unmatched")} AS pct
 FROM rows
@@ -145,3 +145,25 @@ WHERE closed_on BETWEEN {FIRST} AND {AS_OF}
   AND NOT EXISTS (SELECT 1 FROM passed p
                   WHERE p.person IS NOT DISTINCT FROM c.surname AND p.closed_on IS NOT DISTINCT FROM c.closed_on)
 """
+
+CLOSURE_LAG_SQL = f"WITH {_PASSED_ALL}, {_CLOSURES_ALL}" + """
+, lone_checkups AS (
+    SELECT p.* FROM passed_all p
+    WHERE NOT EXISTS (SELECT 1 FROM closures_all c
+                      WHERE c.surname IS NOT DISTINCT FROM p.person AND c.closed_on = p.closed_on)
+),
+lone_closures AS (
+    SELECT c.* FROM closures_all c
+    WHERE c.closed_on IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM passed_all p
+                      WHERE c.surname IS NOT DISTINCT FROM p.person AND c.closed_on = p.closed_on)
+),
+pairs AS (
+    SELECT p.division, CAST(c.closed_on - p.closed_on AS INTEGER) AS lag_days
+    FROM lone_closures c JOIN lone_checkups p ON c.surname IS NOT DISTINCT FROM p.person
+    QUALIFY row_number() OVER (PARTITION BY c.file_name, c.row_no
+                               ORDER BY abs(c.closed_on - p.closed_on), p.closed_on,
+                                        p.exported_at, p.file_name, p.row_no) = 1
+)
+SELECT division, lag_days, count(*) AS closures FROM pairs GROUP BY ALL
+"""

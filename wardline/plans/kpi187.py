@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from wardline.constants import HOME_ORG_ID
 from wardline.functions.dates import parse_iso_date, recency_band
 from wardline.functions.divisions import division_of
+from wardline.functions.rates import pct_scaled_first
 from wardline.operators.dedupe import drop_copies, first_per_key
 from wardline.operators.joins import null_safe_join
+from wardline.operators.totals import rollup_with_total
 from wardline.session import run_date
 from wardline.sources.tables import FILE_ORDER, Tables
 
@@ -82,3 +84,32 @@ def latest_visit(spark: SparkSession, folder: str, as_of: date | None = None,
         F.coalesce(F.col("visit_count"), F.lit(0)).cast("long").alias("visit_count"),
         recency_band(days).alias("band"),
     )
+
+
+def monthly_coverage(spark: SparkSession, folder: str, org_id: int = HOME_ORG_ID) -> DataFrame:
+    """KPI 187 per calendar month: share of palliative patients visited at least once, per division and overall."""
+    tables = Tables(spark, folder)
+    patients = tables.palliative_register.where(F.col("org_id") == F.lit(org_id)).select(
+        division_of(F.col("unit")).alias("division"), *NAME_KEY
+    ).distinct()
+    visited = (
+        tables.visits.select(
+            F.trunc(parse_iso_date(F.col("tap_date")), "month").alias("month"), *[F.col(k).alias("v_" + k) for k in NAME_KEY]
+        )
+        .where(F.col("month").isNotNull()).distinct()
+    )
+    months = visited.select("month").distinct()
+    every_month = F.array(*[F.lit(r.month) for r in months.collect()]).cast("array<date>")  # a row per calendar month
+    due = patients.groupBy("division").agg(F.count(F.lit(1)).alias("patients")).select(
+        F.explode(every_month).alias("month"), "division", "patients", F.lit(0).cast("long").alias("visited")
+    )
+    seen = null_safe_join(patients, visited, _PAIRS, "inner").groupBy("month", "division").agg(
+        F.lit(0).cast("long").alias("patients"), F.count(F.lit(1)).alias("visited")
+    )
+    counts = rollup_with_total(
+        due.unionByName(seen), [F.sum("patients").alias("patients"), F.sum("visited").alias("visited")],
+        by=["month"], groups=months,
+    )
+    return counts.select(
+        "month", "division", "is_total", "patients", "visited", pct_scaled_first(F.col("visited"), F.col("patients")).alias("pct")
+    )

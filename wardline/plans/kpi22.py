@@ -27,10 +27,10 @@ from wardline.constants import (
 )
 from wardline.functions.dates import parse_day_first_date, slot_label
 from wardline.functions.divisions import division_of
-from wardline.functions.names import is_summary_row, normalize_person_name, person_key
+from wardline.functions.names import is_summary_row, normalize_person_name, person_key, plain_name
 from wardline.functions.periods import Period
 from wardline.functions.rates import pct_divided_first, pct_scaled_first, score_points
-from wardline.operators.dedupe import first_per_key
+from wardline.operators.dedupe import drop_copies, first_per_key
 from wardline.operators.totals import count_where, rollup_with_total, with_row
 from wardline.session import run_date
 from wardline.sources.tables import FILE_ORDER, Tables
@@ -78,6 +78,7 @@ def booking_days(bookings: DataFrame, period: Period | None = None) -> DataFrame
             "division",
             "office",
             "status",
+            "person_raw",
         )
         .where(~is_summary_row(F.col("division")))
     )
@@ -267,3 +268,55 @@ def unmarked_attendance(spark: SparkSession, folder: str, as_of: date | None = N
         "serial_no",
         "doctor",
     )
+
+
+def name_mismatches(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """Prescription days without a valid booking only because the name is written differently there.
+
+    Both names are compared in upper case, with Ё as Е and single spaces. Of several such
+    bookings on the day the first in file order is shown.
+    """
+    tables, period = _inputs(spark, folder, as_of)
+    sets = booking_sets(tables.bookings, period)
+    unbooked = counted_days(prescription_days(tables.prescriptions, period), sets, period.as_of).where(~F.col("matched"))
+    booked_name = F.regexp_replace(F.regexp_replace("person_raw", r",[^,]*\z", ""), r"^ *[^ ]+", "")
+    named = sets.where(F.col("booking_set") == "valid").withColumn("plain", plain_name(booked_name)).where("plain != ''")
+    bookings = first_per_key(named, ["plain", "slot_day"]).select(
+        "plain", F.col("slot_day").alias("issued_on"), F.col("person_raw").alias("booked_as"), "slot_at"
+    )
+    return unbooked.withColumn("plain", plain_name(F.col("person"))).join(bookings, ["plain", "issued_on"]).select(
+        "division", "unit", "person", "issued_on", "serial_no", "doctor", "booked_as", "slot_at"
+    )
+
+
+def office_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings per prescription-office slot beside the day's slots, bookings and prescription days.
+
+    Cancelled and moved bookings are no load. A day with prescriptions but no bookings has
+    one row without a slot.
+    """
+    tables = Tables(spark, folder)
+    bookings = drop_copies(
+        tables.bookings.where(F.col("office") == PRESCRIPTION_OFFICE)
+        .where(F.col("slot_at").isNotNull() & ~is_summary_row(F.col("division")))
+        .where(~F.col("status").isin(STATUS_CANCELLED, STATUS_MOVED))
+        .select("file_name", "row_no", "slot_at", "division")
+    )
+    slots = (
+        bookings.groupBy(division_of(F.col("division")).alias("division"), "slot_at")
+        .agg(F.count(F.lit(1)).alias("bookings"))
+        .withColumn("day", F.to_date("slot_at"))
+        .withColumn("off_schedule", F.date_format("slot_at", "HH:mm:ss") == "00:00:00")
+    )
+    issued = prescription_days(tables.prescriptions).groupBy("division", F.col("issued_on").alias("day")).agg(
+        F.count(F.lit(1)).alias("day_prescriptions")
+    )
+    booked = slots.groupBy("division", "day").agg(
+        count_where(~F.col("off_schedule")).alias("day_slots"), F.sum("bookings").alias("day_bookings")
+    )
+    days = booked.join(issued, ["division", "day"], "full").na.fill(0, ["day_slots", "day_bookings", "day_prescriptions"])
+    return days.join(slots, ["division", "day"], "left").select(
+        "division", "day", "slot_at", "off_schedule", F.coalesce("bookings", F.lit(0)).cast("long").alias("bookings"),
+        "day_slots", "day_bookings", "day_prescriptions",
+        (F.col("day_prescriptions") - F.col("day_bookings")).alias("shortfall"),
+    )

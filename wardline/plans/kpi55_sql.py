@@ -20,7 +20,7 @@ ISSUE_RATE_SQL = _REQUIRED + f"""
     SELECT division, false AS is_total, count(*) AS required, count_if(missing) AS missing
     FROM known GROUP BY division
     UNION ALL
-    SELECT 'ВСЕГО', true, count(*), count_if(missing) FROM known HAVING count(*) > 0
+    SELECT 'ВСЕГО', true, count(*), count(*) FILTER (missing) FROM known
 )
 SELECT division, is_total, required, missing, {pct_complement("missing", "required")} AS pct FROM rows
 """

@@ -9,6 +9,7 @@ from wardline.plans.sql_rules import (
     distinct_rows,
     division_of,
     iso_date,
+    pct_scaled_first,
     report_ts,
     strip,
     surname,
@@ -106,3 +107,25 @@ SELECT r.file_name, r.row_no, r.unit, r.last_name, r.first_name, r.middle_name,
        {band("date_diff('day', v.tap_date, DATE '${as_of}')")} AS band
 FROM register r LEFT JOIN per_person v ON {_SAME_PERSON}
 """
+
+MONTHLY_COVERAGE_SQL = f"""
+WITH patients AS (
+    SELECT DISTINCT {division_of("unit")} AS division, last_name, first_name, middle_name, birth_year
+    FROM palliative_register WHERE org_id = {HOME_ORG}
+),
+seen AS (
+    SELECT last_name, first_name, middle_name, birth_year, CAST(date_trunc('month', {iso_date("tap_date")}) AS DATE) AS month
+    FROM visits WHERE {iso_date("tap_date")} IS NOT NULL
+),
+due AS (
+    SELECT m.month, r.division, EXISTS (SELECT 1 FROM seen v WHERE v.month = m.month AND {_SAME_PERSON}) AS visited
+    FROM (SELECT DISTINCT month FROM seen) m CROSS JOIN patients r
+),
+rows AS (
+    SELECT month, division, false AS is_total, count(*) AS patients, count_if(visited) AS visited FROM due GROUP BY ALL
+    UNION ALL
+    SELECT m.month, 'ВСЕГО', true, count(d.division), count_if(coalesce(d.visited, false))
+    FROM (SELECT DISTINCT month FROM seen) m LEFT JOIN due d USING (month) GROUP BY m.month
+)
+SELECT month, division, is_total, patients, visited, {pct_scaled_first("visited", "patients")} AS pct FROM rows
+"""
