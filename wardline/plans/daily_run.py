@@ -78,8 +78,8 @@ def run_day(spark: SparkSession, folder: str, as_of: date, root: str) -> list[tu
     report = []
 
     def record(name: str) -> None:
-        row = spark.createDataFrame([(run, name)], "run int, output string")
-        row.coalesce(1).write.mode("append").parquet(f"{base}/progress")
+        row = spark.range(0, 1, 1, 1).select(F.lit(run).alias("run"), F.lit(name).alias("output"))
+        row.write.mode("append").parquet(f"{base}/progress")
 
     def step(name: str, path: str, write: Callable[[], None]) -> None:
         if name not in done:
