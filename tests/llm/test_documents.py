@@ -236,6 +236,17 @@ def test_disguised_words_are_restored(spark, disguised):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in rows if i % 4} | {2000, 2001, 2002}
 
 
+def test_spaces_and_doubled_letters_may_be_disguise(spark, disguised):
+    rows, labels = disguised
+    plain = rows[1][1].split()[0]
+    # Made up for the test: ways to hide the invented insult.
+    hidden = ["a z o r g b l a t", "zor gblat", "zorgbl at", "zzorgblat", "zorggblatt", "z0r gbl4t", "z o r g b l a t " + plain]
+    odd = [(1000 + i, f"{plain} {h} {plain}", None) for i, h in enumerate(hidden)]
+    found = {r.doc_id: r.score for r in toxicity.toxicity(documents(spark, rows + odd), labels).collect()}
+    assert all(found[1000 + i] >= 0.5 for i in range(len(hidden))), found
+    assert all(found[i] < 0.5 for i, _, _ in rows if i % 4)
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark, disguised):
     rows, labels = disguised
     docs = documents(spark, rows[:5])

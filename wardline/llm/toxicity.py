@@ -1,17 +1,21 @@
 """Toxicity scores of texts whose words may be disguised.
 
-Writers hide words by look-alike characters ("st0p"), spacing ("s t o p") and repetition
-("stooop"). Each disguised word is a lattice of the letters its characters may stand for;
-the Viterbi path that a character language model of the whole corpus finds likeliest
-restores it. The stems of the restored words are then scored by a logistic regression on
-labelled texts.
+Writers hide words by look-alike characters ("st0p"), spacing ("s t o p", "st op") and
+repetition ("sttop", "stooop"). Each disguised word is a lattice of the letters its
+characters may stand for; the Viterbi path that a character language model of the whole
+corpus finds likeliest restores it. A space may be a word break or nothing, and a doubled
+letter one or two, wherever a telling word could come out: there the frequencies of known
+words, and the letter model for all others, choose the likeliest reading. The stems of
+the restored words are then scored by a logistic regression on labelled texts.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +40,24 @@ LOOKALIKES = {
 }
 #: Log-probability that a sign which may stand for a letter stands for none.
 DROPPED = -8.0
+#: Log-probability that a space inside a word, or one letter of a pair, is there to disguise it.
+DISGUISED = -2.0
+#: Log-probability that a word is none of the known ones.
+UNKNOWN = -3.0
+#: A word is known if so many labelled texts have it.
+KNOWN_TEXTS = 2
 
 _SYMBOLS = 64
 _DECORATION = r"(?:([^\w\s])\1\1+|[.,;:!?\"'()\[\]{}<>|*_~-])+"
 _EDGES = re.compile(f"^{_DECORATION}|{_DECORATION.replace('1', '2')}$")
-_SPACED = re.compile(r" \S \S(?: \S)+(?!\S)")
 _RUNS = re.compile(r"(.)\1*", re.DOTALL)
 _REPEATED = re.compile(r"(.)\1\1")
 _TABLE_WORDS = 200_000
 _SLICE_CHARS = 1_000_000
+_MOST_READINGS = 256
+#: One letter for all that look alike, so that every disguise of a word has the word's own shape.
+_SHAPES = str.maketrans({"l": "i"} | {sign: letters[0].replace("l", "i") for sign, letters in LOOKALIKES.items()})
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def _symbol(char: str) -> int:
@@ -120,6 +133,27 @@ class Restorer:
             paths = ahead
         return max((score + float(self.model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
 
+    def likelihood(self, word: str) -> float:
+        """Log-probability of a word's letters."""
+        a = b = 0
+        total = 0.0
+        for c in [*map(_symbol, word), 0]:
+            total += float(self.model[a, b, c])
+            a, b = b, c
+        return total
+
+    def readings(self, word: str) -> list[tuple[str, float]]:
+        """All a word may stand for if a doubled letter is one or two, with what each reading costs."""
+        choices = []
+        for run in _RUNS.finditer(word):
+            found = self._readings(run[1], len(run[0]))
+            if len(run[0]) == 2:
+                found += [(letters[0], cost + DISGUISED) for letters, cost in found if letters]
+            choices.append(found)
+        if math.prod(map(len, choices)) > _MOST_READINGS:
+            return [(self.decode(word), DISGUISED)]
+        return [("".join(x for x, _ in path), sum(cost for _, cost in path)) for path in itertools.product(*choices)]
+
     def restore(self, word: str) -> str:
         """The letters of a lower-case word; plain words keep theirs.
 
@@ -133,12 +167,9 @@ class Restorer:
         return self.decode(word)
 
 
-def words_of(text: str) -> set[str]:
-    """Distinct lower-case words; letters set apart by spaces are one word too."""
-    text = text.lower()
-    words = set(text.split())
-    words.update(m[0].replace(" ", "") for m in _SPACED.finditer(" " + text))
-    return words
+def shape(word: str) -> str:
+    """What all disguises of a word have in common: its letters, look-alikes as one and repeated ones once."""
+    return _RUNS.sub(r"\1", _NO_LETTERS.sub("", _EDGES.sub("", word).translate(_SHAPES)))
 
 
 def stems(word: str) -> list[str]:
@@ -154,7 +185,7 @@ def _count_stems(model):
         for batch in batches:
             seen = Counter(), Counter()
             for text, toxic in zip(batch.column(0), batch.column(1)):
-                own = {s for w in words_of(text.as_py() or "") for s in stems(restorer.restore(w))}
+                own = {s for w in set((text.as_py() or "").lower().split()) for s in stems(restorer.restore(w))}
                 seen[toxic.as_py()].update(own)
             for toxic, counts in enumerate(seen):
                 yield pa.RecordBatch.from_arrays(
@@ -165,11 +196,11 @@ def _count_stems(model):
     return run
 
 
-def _find_stems(model, wanted):
+def _find_stems(model, known):
     """Toxic or not, and the wanted stems found, of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _StemReader(Restorer(model.value), wanted.value)
+        reader = _StemReader(Restorer(model.value), *known.value)
         for batch in batches:
             found = [sorted(reader.stems_in(text.as_py())) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.string()))], ["toxic", "stems"])
@@ -178,24 +209,80 @@ def _find_stems(model, wanted):
 
 
 class _StemReader:
-    """Finds wanted stems in texts; keeps a bounded table of the words it has seen."""
+    """Finds wanted stems in texts; keeps a bounded table of the words it has seen.
 
-    def __init__(self, restorer: Restorer, wanted):
-        self.restorer, self.wanted, self.table = restorer, wanted, {}
+    ``words`` has the log-frequency of every known word.
+    """
+
+    def __init__(self, restorer: Restorer, wanted, words: Mapping[str, float]):
+        self.restorer, self.wanted, self.words = restorer, wanted, words
+        self.table: dict[str, tuple[str, ...]] = {}
+        self.openings: dict[str, str] = {}
         self.starts = {s[: STEMS.start] for s in wanted}
+        self.shapes = {shape(s.removesuffix(".")) for s in wanted}
+        self.begun = {s[:n] for s in self.shapes for n in range(1, len(s) + 1)}
+        self.most_parts = 4 * max(map(len, self.shapes), default=0)  # each letter up to four times, all set apart
 
-    def _look_up(self, word: str) -> tuple[str, ...]:
-        restored = self.restorer.restore(word)
-        if restored[: STEMS.start] in self.starts or restored + "." in self.wanted:
-            return tuple(s for s in stems(restored) if s in self.wanted)
+    def _found(self, word: str) -> tuple[str, ...]:
+        if word[: STEMS.start] in self.starts or word + "." in self.wanted:
+            return tuple(s for s in stems(word) if s in self.wanted)
         return ()
 
+    def _score(self, word: str) -> float:
+        return self.words[word] if word in self.words else UNKNOWN + self.restorer.likelihood(word)
+
+    def _read(self, word: str) -> tuple[float, str]:
+        """The likeliest reading of a word and its log-probability."""
+        word = _EDGES.sub("", word) or word
+        if word in self.words:
+            return self.words[word], word
+        return max((cost + self._score(letters), letters) for letters, cost in self.restorer.readings(word))
+
+    def _tells(self, form: str) -> bool:
+        """Whether a word of this shape may begin with a wanted stem."""
+        return any(form[:n] in self.shapes for n in range(1, len(form) + 1))
+
+    def _look_up(self, word: str) -> tuple[str, ...]:
+        restored, form = self.restorer.restore(word), shape(word)
+        if form in self.begun:
+            self.openings[word] = form
+        if restored not in self.words and self._tells(form):
+            restored = self._read(word)[1]
+        return self._found(restored)
+
+    def _look_up_joined(self, parts: list[str]) -> tuple[str, ...]:
+        """Stems of the word that these make without their spaces, if that is likelier than words apart."""
+        score, word = self._read("".join(parts))
+        apart = sum(self._read(p)[0] for p in parts)
+        return self._found(word) if score + DISGUISED * (len(parts) - 1) > apart else ()
+
+    def _joined(self, words: list[str]) -> set[str]:
+        """Stems of words written with spaces inside."""
+        found: set[str] = set()
+        openings = self.openings
+        for first in [i for i, w in enumerate(words) if w in openings]:
+            form = openings[words[first]]
+            for last in range(first + 1, min(first + self.most_parts, len(words))):
+                before, form = len(form), _RUNS.sub(r"\1", form + shape(words[last]))
+                if form[: before + 1] not in self.begun:
+                    break
+                if self._tells(form):
+                    key = " ".join(words[first : last + 1])
+                    if key not in self.table:
+                        self.table[key] = self._look_up_joined(words[first : last + 1])
+                    found.update(self.table[key])
+                if form not in self.begun:
+                    break
+        return found
+
     def stems_in(self, text: str | None) -> set[str]:
         if len(self.table) > _TABLE_WORDS:
             self.table.clear()
-        words = words_of(text or "")
-        self.table.update([(w, self._look_up(w)) for w in words if w not in self.table])
-        return set().union(*map(self.table.__getitem__, words))
+            self.openings.clear()
+        words = (text or "").lower().split()
+        distinct = set(words)
+        self.table.update([(w, self._look_up(w)) for w in distinct if w not in self.table])
+        return self._joined(words).union(*map(self.table.__getitem__, distinct))
 
 
 def fit_weights(texts: list[tuple[int, list[str]]], steps: int = 200) -> tuple[dict[str, float], float]:
@@ -215,8 +302,10 @@ def fit_weights(texts: list[tuple[int, list[str]]], steps: int = 200) -> tuple[d
     return dict(zip(number, weights.tolist())), float(weights[-1])
 
 
-def learn(documents: DataFrame, labels: DataFrame, model, limit: int = TRAINING_TEXTS) -> tuple[dict[str, float], float]:
-    """Stem weights and intercept from the labelled documents.
+def learn(
+    documents: DataFrame, labels: DataFrame, model, limit: int = TRAINING_TEXTS
+) -> tuple[dict[str, float], float, dict[str, float]]:
+    """Stem weights, intercept and log-frequencies of known words from the labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label). At most ``limit``
     labelled texts are read, in the order of a hash of their ids, so what the driver fits
@@ -228,20 +317,24 @@ def learn(documents: DataFrame, labels: DataFrame, model, limit: int = TRAINING_
     texts = settled(documents.join(F.broadcast(sample), documents.doc_id == F.col("id")).select("text", "toxic"))
     share = texts.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
     toxic = F.sum(F.col("n") * F.col("toxic"))
-    candidates = (
+    telling = (F.col("toxic") > 1) & (F.col("share") > CANDIDATE_SHARE)
+    known = F.col("stem").endswith(".") & (F.col("n") >= KNOWN_TEXTS)
+    counted = (
         texts.mapInArrow(_count_stems(model), "stem string, toxic int, n long")
-        .groupBy("stem").agg(toxic.alias("toxic"), ((toxic + share * DOUBT) / (F.sum("n") + DOUBT)).alias("share"))
-        .where((F.col("toxic") > 1) & (F.col("share") > CANDIDATE_SHARE))
+        .groupBy("stem").agg(toxic.alias("toxic"), F.sum("n").alias("n"), ((toxic + share * DOUBT) / (F.sum("n") + DOUBT)).alias("share"))
+        .select("stem", "n", telling.alias("telling"), known.alias("known")).where("telling or known").collect()
     )
-    wanted = spark.sparkContext.broadcast({r.stem for r in candidates.select("stem").collect()})
+    total = sum(r.n for r in counted if r.known)
+    words = {r.stem[:-1]: math.log(r.n / total) for r in counted if r.known}
+    wanted = spark.sparkContext.broadcast(({r.stem for r in counted if r.telling}, words))
     found = texts.mapInArrow(_find_stems(model, wanted), "toxic int, stems array<string>").collect()
-    return fit_weights([(r.toxic, r.stems) for r in found])
+    return *fit_weights([(r.toxic, r.stems) for r in found]), words
 
 
 def _score(model, fitted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, intercept = fitted.value
-        reader = _StemReader(Restorer(model.value), weights)
+        weights, intercept, words = fitted.value
+        reader = _StemReader(Restorer(model.value), weights, words)
         for batch in batches:
             found = [sorted(reader.stems_in(text.as_py())) for text in batch.column(1)]
             sums = np.array([intercept + sum(map(weights.__getitem__, f)) for f in found])
