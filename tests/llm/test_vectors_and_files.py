@@ -181,3 +181,61 @@ def test_files_have_their_own_or_the_nearest_licence(spark):
     alone = spark.createDataFrame(files[2:3], "path string, text string")
     assert [tuple(r) for r in licenses.scan_licenses(alone).collect()] == [("a/b/c/file.txt", None, None, None)]
     assert licenses.scan_licenses(alone.limit(0)).count() == 0
+
+
+def test_standard_headers_texts_and_tags_are_known(spark):
+    mit = """MIT License
+
+Copyright (c) 2020 Some Name
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+    bsd = """Copyright (c) 2020, Some Name
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    names = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    gpl = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+"""
+
+    def comment(text: str) -> str:
+        return "".join(f"# {line}\n" for line in text.splitlines()) + "\nimport os\n"
+
+    files = {
+        "m/LICENSE": (mit, "MIT"),
+        "m/below.py": ("import os", "MIT"),
+        "m/b3/LICENSE": (bsd + names, "BSD-3-Clause"),
+        "m/b2/LICENSE": (bsd, "BSD-2-Clause"),
+        "h/mit.py": (comment(mit), "MIT"),
+        "h/bsd2.py": (comment(bsd), "BSD-2-Clause"),
+        "h/bsd3.py": (comment(bsd + names), "BSD-3-Clause"),
+        "h/gpl.py": (comment(gpl), "GPL-2.0"),
+        "h/tag.c": ("/* SPDX-License-Identifier: Apache-2.0 */\nint x;", "Apache-2.0"),
+        "h/two.c": ("// SPDX-License-Identifier: MIT OR GPL-2.0-or-later\nint x;", "MIT OR GPL-2.0"),
+        "h/title/COPYING": ("        GNU GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007\n\n" + "Other text. " * 50, "GPL-3.0"),
+        "h/none.py": ("import os", None),
+    }
+    rows = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    found = {r["path"]: r.license for r in licenses.scan_licenses(rows).collect()}
+    assert found == {path: license for path, (_, license) in files.items()}
