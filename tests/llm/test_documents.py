@@ -192,6 +192,26 @@ def test_widespread_lines_stay_in_their_first_place_only(spark):
     assert line_spread.deduplicated_documents(docs.limit(0)).count() == 0
 
 
+def test_long_passages_inside_lines_stay_in_their_first_place_only(spark):
+    rng = random.Random(6)
+    sentences = [" ".join(words(rng, 20)) + "." for _ in range(3)]
+    passage, short = " ".join(sentences), " ".join(words(rng, 20)) + "."
+    long = " ".join(words(rng, 60)) + "."
+    rows = [
+        (1, f"Before one. {passage} After one.\nlast", "a"),
+        (2, f"Before two. {passage} After two.\nlast", "b"),
+        (3, "Top.\n" + "\n".join(sentences) + "\nEnd.", "b"),
+        (4, f"Some words. {short} Others.", "a"),
+        (5, f"More words. {short} Further ones.", "b"),
+        (6, f"One. {long}", "c"),
+        (7, f"{long} Two.", "d"),
+    ]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_spread.without_widespread_lines(documents(spark, rows)).collect()}
+    assert found == {i: (text, 0) for i, text, _ in rows} | {
+        2: ("Before two. After two.\nlast", 0), 3: ("Top.\nEnd.", 3), 7: (" Two.", 0),
+    }
+
+
 # --- toxicity
 
 

@@ -1,23 +1,30 @@
-"""Removal of lines that many sites share.
+"""Removal of lines that many sites share, and of long passages that two sites share.
 
 How widely a line is spread is the number of distinct sites it stands on, not its count:
 one site repeating its footer is no sign of boilerplate elsewhere. HyperLogLog sketches of
 the sites, one per line hash, merge by aggregation; only lines whose estimate is near the
 threshold get an exact distinct count.
+
+A long passage is no chance repeat, so two sites are enough for it. Passages may begin and
+end inside lines: they are chains of sentences whose neighbours match too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.ordering import settled
 from wardline.sources.tables import table_path
 
 MIN_SITES = 5
+#: Adjoining shared sentences with more words than this are a passage.
+PASSAGE_WORDS = 50
 SKETCH_BITS = 12
 #: Four standard errors of a sketch with 2**12 registers.
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: Between the sentences of a line; the parts together are the line.
+_SENTENCE_END = r"(?<=[.!?:;。！？])(?=\s)|(?<=[。！？])"
 
 
 def hashed_lines(documents: DataFrame, site: str) -> DataFrame:
@@ -53,37 +60,104 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     )
 
 
+def _place(line: Column, part: Column) -> Column:
+    """One number for a sentence's line and its place there, in reading order."""
+    return F.shiftleft(line.cast("long"), 32) + part
+
+
+def hashed_sentences(documents: DataFrame, site: str) -> DataFrame:
+    """``id, site`` and a row per sentence with its successor: ``at, words, h1, h2`` and ``next``, the same of the successor."""
+    sentences = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
+        F.split(line, _SENTENCE_END), lambda part, j: F.struct(_place(i, j).alias("at"), F.trim(part).alias("part"))
+    )))
+    hashed = F.transform(F.filter(sentences, lambda s: s.part != ""), lambda s: F.struct(
+        s["at"].alias("at"), F.size(F.split(s.part, r"\s+")).alias("words"), F.xxhash64(s.part).alias("h1"), F.hash(s.part).alias("h2")
+    ))
+    followed = F.flatten(F.transform(F.array(hashed), lambda all_: F.transform(
+        all_, lambda s, i: F.struct(s.alias("own"), F.get(all_, i + 1).alias("next"))
+    )))
+    return documents.select(
+        F.col("doc_id").alias("id"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.inline(followed)
+    ).select("id", "site", "own.*", "next")
+
+
+def repeated_passages(sentences: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``id, at`` of the sentences in passages of over ``min_words`` words that another site has too, but for their first place.
+
+    Two adjoining sentences are linked if another site has the same two in a row; a
+    passage is a chain of links, or a single sentence that is long enough.
+    """
+    single = sentences.where(F.col("words") > min_words).select(
+        "id", "site", "at", "words", "h1", "h2", F.lit(None).cast("long").alias("end"), F.lit(0).alias("end_words")
+    )
+    pairs = sentences.where("next is not null").select(
+        "id", "site", "at", "words", F.xxhash64("h1", "next.h1").alias("h1"), F.hash("h2", "next.h2").alias("h2"),
+        F.col("next.at").alias("end"), F.col("next.words").alias("end_words"),
+    )
+    units = single.unionByName(pairs)
+    shared = (
+        units.groupBy("h1", "h2")
+        .agg(F.min("site").alias("low"), F.max("site").alias("high"), F.min(F.struct("id", "at")).alias("first"))
+        .where("low != high").select("h1", "h2", "first")
+    )
+    alone = F.col("end").isNull()
+    order = Window.partitionBy("id", alone).orderBy("at")
+    chain = Window.partitionBy("id", alone, "chain")
+    linked = (
+        units.join(shared, ["h1", "h2"])
+        .withColumn("starts", F.when(F.lag("end").over(order) == F.col("at"), 0).otherwise(1))
+        .withColumn("chain", F.sum("starts").over(order))
+        .withColumn("length", F.sum("words").over(chain) + F.max_by("end_words", "at").over(chain))
+    )
+    return (
+        linked.where((F.col("length") > min_words) & ((F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at"))))
+        .select("id", F.explode(F.array_compact(F.array("at", "end"))).alias("at"))
+    )
+
+
 def without_widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """``documents`` with each widespread line kept only in its first place, plus ``removed_lines``.
+    """``documents`` with each widespread line or passage kept only in its first place, plus ``removed_lines``.
 
     The first place is the one with the smallest ``doc_id``, then the first line there, so
-    no wording leaves the corpus altogether. Lines are compared without spaces at their
-    ends; blank lines are never removed. A null site counts as one site. Null texts stay
-    null. ``text`` is changed in place, other columns stay; one named ``removed_lines`` is
-    replaced.
+    no wording leaves the corpus altogether. Lines and sentences are compared without
+    spaces at their ends; blank lines are never removed. A null site counts as one site.
+    Null texts stay null. ``text`` is changed in place, other columns stay; one named
+    ``removed_lines`` is replaced. It counts lines of which nothing is left.
     """
     lines = settled(hashed_lines(documents, site))
     widespread = widespread_lines(lines, min_sites)
     repeats = (
         lines.join(widespread, ["h1", "h2"])
         .where((F.col("id") != F.col("first.id")) | (F.col("pos") != F.col("first.pos")))
+        .select("id", "pos", F.lit(None).cast("long").alias("at"))
+    )
+    passages = repeated_passages(settled(hashed_sentences(documents, site)))
+    cuts = (
+        repeats.unionByName(passages.select("id", F.lit(None).cast("int").alias("pos"), "at"))
         .groupBy(F.col("id").alias("_line_id"))
-        .agg(F.collect_set("pos").alias("_line_pos"))
+        .agg(F.collect_set("pos").alias("_line_pos"), F.collect_set("at").alias("_parts"))
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_line_pos")
-    shorter = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+
+    def shortened(line: Column, i: Column) -> Column:
+        """What is left of a line, null if that is nothing."""
+        left = F.array_join(F.filter(
+            F.split(line, _SENTENCE_END), lambda part, j: ~F.array_contains("_parts", _place(i, j))
+        ), "")
+        touched = F.exists("_parts", lambda at: F.shiftright(at, 32) == i)
+        return F.when(F.array_contains("_line_pos", i), None).when(~touched, line).when(F.trim(left) != "", left)
+
     return (
         documents.drop("removed_lines")
-        .join(repeats, documents.doc_id == F.col("_line_id"), "left")
-        .withColumn("_lines", F.when(F.col("_line_pos").isNotNull(), F.split("text", "\n")))
-        .withColumn("text", F.when(F.col("_line_pos").isNull(), F.col("text")).otherwise(shorter))
-        .withColumn("removed_lines", F.coalesce(F.size("_line_pos"), F.lit(0)))
-        .drop("_line_id", "_line_pos", "_lines")
+        .join(cuts, documents.doc_id == F.col("_line_id"), "left")
+        .withColumn("_lines", F.when(F.col("_line_id").isNotNull(), F.transform(F.split("text", "\n"), shortened)))
+        .withColumn("text", F.when(F.col("_line_id").isNull(), F.col("text")).otherwise(F.array_join("_lines", "\n")))
+        .withColumn("removed_lines", F.when(F.col("_line_id").isNull(), 0).otherwise(F.size(F.filter("_lines", F.isnull))))
+        .drop("_line_id", "_line_pos", "_parts", "_lines")
     )
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without the lines that five or more sources share."""
+    """Every document's text without lines that five or more sources share and long passages that two share."""
     documents = spark.read.parquet(table_path(folder, "documents"))
     return without_widespread_lines(documents).select("doc_id", "removed_lines", "text")
 
