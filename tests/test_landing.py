@@ -9,7 +9,10 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import time
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_folder, rows_of
@@ -57,6 +60,23 @@ def test_merge_in_any_order_with_repeats(spark):
     assert rows_of(bookings_merge.history_table(spark, history)) == expected
 
 
+@pytest.mark.parametrize("zone", ["Europe/Moscow", "America/New_York"])
+def test_weeks_do_not_depend_on_the_time_zone_of_the_process(spark, monkeypatch, tmp_path, zone):
+    rows = spark.sql("""
+        SELECT concat('file ', row_no) AS file_name, row_no, CAST(at AS TIMESTAMP_NTZ) AS exported_at, 'd' AS division,
+            'o' AS office, 'A B C D' AS person_raw, CAST(at AS TIMESTAMP_NTZ) AS slot_at, 's' AS status
+        FROM VALUES (1L, '2026-09-07 00:30:00'), (2L, '2026-09-13 23:30:00') AS t(row_no, at)
+    """)
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        merged = bookings_merge.merge_by_week(spark, rows, str(tmp_path)).count()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert merged == 2
+
+
 def test_booking_stream_restart_with_late_and_repeated_files(spark):
     staging = tempfile.mkdtemp(prefix="wardline-stage-")
     files = _split_by_export_day(spark, "bookings", staging)
@@ -72,6 +92,17 @@ def test_booking_stream_restart_with_late_and_repeated_files(spark):
     assert rows_of(bookings_merge.history_table(spark, f"{root}/history")) == expected
 
 
+def test_rewritten_single_file_is_read_again(spark, tmp_path):
+    source = os.path.join(data_folder("odd"), "bookings.parquet")
+    rows = pq.read_table(source)
+    target = str(tmp_path / "bookings.parquet")
+    for seconds, count in ((1_000, len(rows) // 2), (2_000, len(rows))):
+        pq.write_table(rows.slice(0, count), target)
+        os.utime(target, (seconds, seconds))
+        expected = spark.read.parquet(target).select("file_name", "row_no").distinct().count()
+        assert bookings.bookings_stream_ingest(spark, str(tmp_path)).count() == expected
+
+
 def test_checkup_counts_stream_restart(spark):
     staging = tempfile.mkdtemp(prefix="wardline-stage-")
     files = _split_by_export_day(spark, "checkups", staging)

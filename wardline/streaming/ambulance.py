@@ -22,9 +22,9 @@ from wardline.constants import ANSWER_YES, HOME_ORG_ID
 from wardline.functions.dates import parse_report_ts
 from wardline.operators.dedupe import first_per_key
 from wardline.plans.kpi53 import followup_cards, in_cohort, link_cards
-from wardline.session import job_folder, ship_to_executors
+from wardline.session import ship_to_executors
 from wardline.sources.tables import FILE_ORDER, Tables
-from wardline.streaming.sources import MAX_FILES_PER_BATCH, read_stream
+from wardline.streaming.sources import MAX_FILES_PER_BATCH, read_stream, stream_folder
 
 CALL_COLUMNS = ("surname", "age", "exported_at", "file_name", "row_no", "called_on", "smp_diagnosis",
                 "enrolled_on")
@@ -103,6 +103,6 @@ def current_alerts(spark: SparkSession, alerts_path: str, cards: DataFrame) -> D
 
 def ambulance_stream_followup_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the alert stream over the calls available now; first calls linked to cards."""
-    root = job_folder(spark, "ambulance-alerts", folder)
+    root = stream_folder(spark, "ambulance-alerts", folder, "ambulance_calls")
     start_alerts(spark, folder, root).awaitTermination()
     return current_alerts(spark, f"{root}/alerts", Tables(spark, folder).followup_cards)

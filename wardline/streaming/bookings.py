@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans.bookings_merge import history_table, keyed_bookings
-from wardline.session import job_folder
 from wardline.sources import keyed_history
-from wardline.streaming.sources import MAX_FILES_PER_BATCH, read_stream
+from wardline.streaming.sources import MAX_FILES_PER_BATCH, read_stream, stream_folder
 
 
 def start_bookings_landing(spark: SparkSession, folder: str, root: str, max_files: int | None = MAX_FILES_PER_BATCH,
@@ -35,6 +34,6 @@ def start_bookings_landing(spark: SparkSession, folder: str, root: str, max_file
 
 def bookings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land every booking file available now through the stream and return the history."""
-    root = job_folder(spark, "bookings-stream", folder)
+    root = stream_folder(spark, "bookings-stream", folder, "bookings")
     start_bookings_landing(spark, folder, root).awaitTermination()
     return history_table(spark, f"{root}/history")

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from wardline.constants import CHECKUP_EXAM_TYPES, HOME_ORG_ID, PASSED_REASON
 from wardline.functions.dates import parse_report_date
 from wardline.functions.divisions import division_by_prefix
-from wardline.session import job_folder
 from wardline.sources import keyed_history
-from wardline.streaming.sources import MAX_FILES_PER_BATCH, read_stream
+from wardline.streaming.sources import MAX_FILES_PER_BATCH, read_stream, stream_folder
 
 
 def passed_rows(rows: DataFrame, org_id: int = HOME_ORG_ID) -> DataFrame:
@@ -64,6 +63,6 @@ def start_daily_counts(spark: SparkSession, folder: str, root: str, max_files: i
 
 def checkups_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the counting stream over the files available now and return its result."""
-    root = job_folder(spark, "checkups-stream", folder)
+    root = stream_folder(spark, "checkups-stream", folder, "checkups")
     start_daily_counts(spark, folder, root).awaitTermination()
     return spark.read.parquet(f"{root}/result").select("division", "closed_on", "passed")
