@@ -77,6 +77,19 @@ def test_neighbours_of_odd_vectors(spark):
     assert cross_polytope.nearest(rows.limit(0), "true", 10).count() == 0
 
 
+def test_queries_far_from_all_others_get_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(cross_polytope, "BUCKET_ROWS", 100)
+    rng = np.random.default_rng(7)
+    points = rng.normal(0, 0.001, (500, 16)) + np.eye(16)[0]
+    points[0] = -points[0]  # all others are in one dense cluster on the other side
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, point array<double>")
+    found = cross_polytope.nearest(rows, "id = 0", 10).orderBy("rank").collect()
+    apart = np.sqrt(((points - points[0]) ** 2).sum(axis=1))
+    assert [r.vec_id for r in found] == np.argsort(apart, kind="stable")[1:11].tolist()
+    few = cross_polytope.nearest(rows.where("id < 8"), "true", 10)
+    assert few.count() == 8 * 7
+
+
 # --- Hilbert shards
 
 

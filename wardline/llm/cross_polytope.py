@@ -3,7 +3,7 @@
 Every table turns the unit vectors by its own pseudo-random rotation, three rounds of sign
 flips and a fast Hadamard transform, and files each under its nearest signed axis. A query
 looks under its nearest few axes in every table and ranks what it finds there by exact
-distance.
+distance. One that finds too few neighbours there is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -93,6 +93,28 @@ def _rank(k: int):
     return run
 
 
+def _ranked(base: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id, score`` of the ``k`` nearest rows of ``base`` for the queries in each bucket ``table, axis, part``."""
+    columns, bucket = ["id", "point"], ["table", "axis", "part"]
+    tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        base.select(*bucket, F.lit(False).alias("asked"), *columns)
+        .unionByName(asked.select(*bucket, F.lit(True).alias("asked"), *columns))
+        .repartition(tasks, *bucket)
+        .sortWithinPartitions(*bucket, F.desc("asked"))
+        .mapInPandas(_rank(k), "query_id long, vec_id long, score double")
+    )
+
+
+def _compared_with_all(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The same as ``_ranked``, over all vectors in blocks."""
+    blocks = max(1, -(-vectors.count() // BUCKET_ROWS))
+    everywhere = [F.lit(0).alias("table"), F.lit(0).alias("axis")]
+    base = vectors.select("id", "point", *everywhere, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("part"))
+    asked = queries.select("id", "point", *everywhere, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("part"))
+    return _ranked(base, asked, k)
+
+
 def nearest(vectors: DataFrame, is_query: str, k: int, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each row where ``is_query`` holds.
 
@@ -100,7 +122,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int, tables: int = TABLES, pro
     Euclidean distance of the vectors as given; ties go to the smaller id and a row isn't
     its own neighbour. Directions decide where a row is filed, so vectors of very unequal
     lengths are found less well. Vectors that ``usable`` leaves out, zeros among them, take
-    no part. Buckets with many rows are searched in parts, each for all their queries.
+    no part. Buckets with many rows are searched in parts, each for all their queries. Every
+    query gets ``k`` rows if there are as many others.
     """
     ship_to_executors(vectors.sparkSession)
     vectors, _ = usable(vectors.select("id", "point"), "point", zero=False)
@@ -115,15 +138,11 @@ def nearest(vectors: DataFrame, is_query: str, k: int, tables: int = TABLES, pro
     asked = opened.where(is_query).join(parts, ["table", "axis"]).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     )
-    columns, bucket = ["id", "point"], ["table", "axis", "part"]
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (
-        split.select(*bucket, F.lit(False).alias("asked"), *columns)
-        .unionByName(asked.select(*bucket, F.lit(True).alias("asked"), *columns))
-        .repartition(tasks, *bucket)
-        .sortWithinPartitions(*bucket, F.desc("asked"))
-        .mapInPandas(_rank(k), "query_id long, vec_id long, score double")
-    )
+    found = settled(_ranked(split, asked, k).groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
+    served = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= k)
+    short = settled(filed.where(is_query).select("id", "point").join(served, "id", "left_anti"))
+    if not short.isEmpty():
+        found = found.unionByName(_compared_with_all(filed, short, k))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
