@@ -7,7 +7,7 @@ files, or stop and resume without losing or duplicating rows.
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +52,9 @@ def merge_by_week(spark: SparkSession, bookings: DataFrame, root: str) -> DataFr
     weeks = sorted(r[0] for r in bookings.select(week.alias("w")).distinct().collect())
     for batch_id, first_day in enumerate(weeks):
         exported = F.col("exported_at")  # its range prunes files; the week's expression can't
-        start, end = (datetime.combine(first_day + timedelta(days=n), time()) for n in (0, 7))
-        merge_batch(spark, bookings.where((exported >= F.lit(start)) & (exported < F.lit(end))), history_path, processed_path, batch_id)
+        # As texts: a Python datetime would be read in the time zone of this process, not the session's.
+        start, end = (F.lit(str(first_day + timedelta(days=n))).cast("timestamp_ntz") for n in (0, 7))
+        merge_batch(spark, bookings.where((exported >= start) & (exported < end)), history_path, processed_path, batch_id)
     return history_table(spark, history_path)
 
 
