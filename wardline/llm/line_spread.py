@@ -95,7 +95,7 @@ def repeated_passages(sentences: DataFrame, min_words: int = PASSAGE_WORDS) -> D
         F.col("next.at").alias("end"), F.col("next.words").alias("end_words"),
     )
     units = single.unionByName(pairs)
-    shared = (
+    shared = settled(  # written, so that the join can split a frequent sentence over several tasks
         units.groupBy("h1", "h2")
         .agg(F.min("site").alias("low"), F.max("site").alias("high"), F.min(F.struct("id", "at")).alias("first"))
         .where("low != high").select("h1", "h2", "first")
