@@ -126,6 +126,12 @@ def test_shard_files_prune_on_every_column(spark, tmp_path):
         assert spans.where("low <= 10 and high >= 10").count() <= 8
 
 
+def test_texts_that_begin_alike_are_told_apart(spark):
+    rows = spark.range(1600).select("id", F.format_string("https://site%02d.example", F.col("id") % 16).alias("source"))
+    placed = hilbert.hilbert_shards(rows, ["source"], "id", shards=16)
+    assert placed.groupBy("shard").agg(F.countDistinct("source").alias("n")).where("n > 1").count() == 0
+
+
 # --- web archives
 
 

@@ -66,15 +66,20 @@ def curve_index(bins: Sequence[Column], bits: int = BITS) -> Column:
 
 
 def _as_number(column: str, kind: T.DataType) -> Column:
-    """A number in the order of the column's values; texts count by their first six bytes."""
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        start = F.substring(F.hex(F.col(column)), 1, 12)
-        return F.conv(F.rpad(start, 12, "0"), 16, 10).cast("double")
+    """A number in the order of the column's values."""
     if isinstance(kind, (T.DateType, T.TimestampNTZType)):
         return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
     return F.nanvl(F.col(column).cast("double"), F.lit(None))
 
 
+def _with_text_places(kept: DataFrame, column: str) -> DataFrame:
+    """``kept`` with ``place_<column>``: how many rows have a smaller text there; null for null."""
+    text = F.col(f"row.{column}")
+    counts = kept.where(text.isNotNull()).groupBy(text.alias("_text")).agg(F.count(F.lit(1)).alias("_rows"))
+    places = running_total(counts, ["_text"], F.col("_rows"), f"place_{column}").drop("_rows")
+    return kept.join(places, text == F.col("_text"), "left").drop("_text")
+
+
 def _bin(number: Column, cuts: Sequence[float]) -> Column:
     """How many of the cuts a number exceeds; null exceeds none."""
     return F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: F.coalesce(number > cut, F.lit(False))))
@@ -93,7 +98,13 @@ def hilbert_shards(
     wide rows back.
     """
     kept = settled(rows.drop("curve", "shard", "slot").select(F.struct("*").alias("row")))
-    numbers = {d: _as_number(f"row.{d}", rows.schema[d].dataType) for d in dims}
+    texts = [d for d in dims if isinstance(rows.schema[d].dataType, (T.StringType, T.BinaryType))]
+    for d in texts:
+        kept = _with_text_places(kept, d)
+    kept = settled(kept) if texts else kept
+    numbers = {
+        d: F.col(f"place_{d}").cast("double") if d in texts else _as_number(f"row.{d}", rows.schema[d].dataType) for d in dims
+    }
     shares = [i / 2**bits for i in range(1, 2**bits)]
     cuts = kept.agg(
         F.count(F.lit(1)).alias("n"),
