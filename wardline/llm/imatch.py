@@ -16,9 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.ordering import bounds_passed
 from wardline.llm.terms import split_terms
 from wardline.session import ship_to_executors
 from wardline.sources.tables import table_path
@@ -137,13 +138,6 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(_print_all(words), f"doc_id {kind}, fingerprint string")
 
 
-def _bounds_passed(value: Column, bounds: list) -> Column:
-    """How many of the ascending ``bounds`` are at or below ``value``, by binary search."""
-    steps = [2**i for i in reversed(range(len(bounds).bit_length()))]
-    known = F.lit(bounds)
-    return F.aggregate(F.lit(steps), F.lit(0), lambda at, s: F.when(F.get(known, at + s - 1) <= value, at + s).otherwise(at))
-
-
 def with_successors(documents: DataFrame) -> DataFrame:
     """``doc_id, text`` in runs of ascending ids, each ended by a row that begins the next run.
 
@@ -155,7 +149,7 @@ def with_successors(documents: DataFrame) -> DataFrame:
     shares = [i / (4 * tasks) for i in range(1, 4 * tasks)]
     ends = documents.agg(F.min("doc_id").alias("first"), F.percentile_approx("doc_id", shares, 100_000).alias("cuts")).first()
     bounds = sorted({c for c in ends.cuts or [] if c > ends.first})
-    run = _bounds_passed(F.col("doc_id"), bounds) if bounds else F.lit(0)
+    run = bounds_passed(F.col("doc_id"), F.lit(bounds)) if bounds else F.lit(0)
     before = F.when(F.col("doc_id") == ends.first, len(bounds)).when(F.col("doc_id").isin(bounds), run - 1)
     places = F.array(F.struct(run.alias("run"), F.lit(False).alias("extra")), F.struct(before.alias("run"), F.lit(True).alias("extra")))
     return (

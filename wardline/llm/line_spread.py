@@ -11,10 +11,13 @@ end inside lines: they are chains of sentences whose neighbours match too.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.ordering import settled
+from wardline.llm.ordering import bounds_passed, settled, stored
 from wardline.sources.tables import table_path
 
 MIN_SITES = 5
@@ -24,7 +27,7 @@ SKETCH_BITS = 12
 #: Four standard errors of a sketch with 2**12 registers.
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 #: Between the sentences of a line; the parts together are the line.
-_SENTENCE_END = r"(?<=[.!?:;。！？])(?=\s)|(?<=[。！？])"
+_SENTENCE_END = r"(?<=[.!?:;。！？])(?=\s|(?<=[。！？]))"
 
 
 def hashed_lines(documents: DataFrame, site: str) -> DataFrame:
@@ -60,51 +63,65 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     )
 
 
-def _place(line: Column, part: Column) -> Column:
+def _place(line: Column, part: Column | int = 0) -> Column:
     """One number for a sentence's line and its place there, in reading order."""
     return F.shiftleft(line.cast("long"), 32) + part
 
 
-def hashed_sentences(documents: DataFrame, site: str) -> DataFrame:
-    """``id, site`` and a row per sentence with its successor: ``at, words, h1, h2`` and ``next``, the same of the successor."""
+def _words(part: Column) -> Column:
+    """Words of a trimmed part: by its spaces, unless others than single ones stand between words."""
+    odd = reduce(or_, [F.contains(part, F.lit(space)) for space in ("  ", "\t", "\r", "\f", "\v")])
+    spaces = F.octet_length(part) - F.octet_length(F.replace(part, F.lit(" "), F.lit("")))
+    return F.when(odd, F.regexp_count(part, F.lit(r"\S+"))).otherwise(spaces + 1)
+
+
+def hashed_sentences(documents: DataFrame, site: str, min_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``id, site`` (a hash) and hashes ``h1, h2`` of every two adjoining sentences and every long one.
+
+    ``at`` and ``end`` are the places of the two and ``words`` and ``end_words`` their
+    lengths; a sentence of more than ``min_words`` words also stands alone, with null
+    ``end``. Blank sentences are passed over.
+    """
     sentences = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
         F.split(line, _SENTENCE_END), lambda part, j: F.struct(_place(i, j).alias("at"), F.trim(part).alias("part"))
     )))
-    hashed = F.transform(F.filter(sentences, lambda s: s.part != ""), lambda s: F.struct(
-        s["at"].alias("at"), F.size(F.split(s.part, r"\s+")).alias("words"), F.xxhash64(s.part).alias("h1"), F.hash(s.part).alias("h2")
+    counted = F.transform(F.filter(sentences, lambda s: s.part != ""), lambda s: F.struct(
+        s.at.alias("at"), s.part.alias("part"), _words(s.part).alias("words")
     ))
-    followed = F.flatten(F.transform(F.array(hashed), lambda all_: F.transform(
-        all_, lambda s, i: F.struct(s.alias("own"), F.get(all_, i + 1).alias("next"))
+
+    def unit(s: Column, end: Column | None = None) -> Column:
+        hashed = [s.part] if end is None else [s.part, end.part]
+        return F.struct(
+            F.xxhash64(*hashed).alias("h1"), F.hash(*hashed).alias("h2"), s.at.alias("at"), s.words.alias("words"),
+            (F.lit(None).cast("long") if end is None else end.at).alias("end"), (F.lit(0) if end is None else end.words).alias("end_words"),
+        )
+
+    units = F.flatten(F.transform(F.array(counted), lambda all_: F.concat(
+        F.transform(F.slice(all_, 1, F.greatest(F.size(all_) - 1, F.lit(0))), lambda s, i: unit(s, F.get(all_, i + 1))),
+        F.transform(F.filter(all_, lambda s: s.words > min_words), lambda s: unit(s)),
     )))
     return documents.select(
-        F.col("doc_id").alias("id"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.inline(followed)
-    ).select("id", "site", "own.*", "next")
+        F.col("doc_id").alias("id"), F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit(""))).alias("site"), F.inline(units)
+    )
 
 
-def repeated_passages(sentences: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFrame:
+def repeated_passages(units: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFrame:
     """``id, at`` of the sentences in passages of over ``min_words`` words that another site has too, but for their first place.
 
     Two adjoining sentences are linked if another site has the same two in a row; a
-    passage is a chain of links, or a single sentence that is long enough.
+    passage is a chain of links, or a single sentence that is long enough. Only hashes and
+    sites are grouped; the few shared hashes then pick their places.
     """
-    single = sentences.where(F.col("words") > min_words).select(
-        "id", "site", "at", "words", "h1", "h2", F.lit(None).cast("long").alias("end"), F.lit(0).alias("end_words")
-    )
-    pairs = sentences.where("next is not null").select(
-        "id", "site", "at", "words", F.xxhash64("h1", "next.h1").alias("h1"), F.hash("h2", "next.h2").alias("h2"),
-        F.col("next.at").alias("end"), F.col("next.words").alias("end_words"),
-    )
-    units = single.unionByName(pairs)
-    shared = settled(  # written, so that the join can split a frequent sentence over several tasks
-        units.groupBy("h1", "h2")
-        .agg(F.min("site").alias("low"), F.max("site").alias("high"), F.min(F.struct("id", "at")).alias("first"))
-        .where("low != high").select("h1", "h2", "first")
+    shared = stored(
+        units.groupBy("h1", "h2").agg(F.min("site").alias("low"), F.max("site").alias("high")).where("low != high").select("h1", "h2")
     )
+    found = stored(units.join(shared, ["h1", "h2"]).drop("site"))
+    firsts = stored(found.groupBy("h1", "h2").agg(F.min(F.struct("id", "at")).alias("first")))
     alone = F.col("end").isNull()
     order = Window.partitionBy("id", alone).orderBy("at")
     chain = Window.partitionBy("id", alone, "chain")
     linked = (
-        units.join(shared, ["h1", "h2"])
+        found.join(firsts, ["h1", "h2"])
         .withColumn("starts", F.when(F.lag("end").over(order) == F.col("at"), 0).otherwise(1))
         .withColumn("chain", F.sum("starts").over(order))
         .withColumn("length", F.sum("words").over(chain) + F.max_by("end_words", "at").over(chain))
@@ -115,6 +132,21 @@ def repeated_passages(sentences: DataFrame, min_words: int = PASSAGE_WORDS) -> D
     )
 
 
+def _shortened(text: Column, lines: Column, parts: Column) -> Column:
+    """The lines of a text, null where one is cut or nothing is left; both lists of cuts ascend."""
+
+    def cut(value: Column, cuts: Column) -> Column:
+        return F.coalesce(F.get(cuts, bounds_passed(value, cuts) - 1) == value, F.lit(False))
+
+    def left(line: Column, i: Column) -> Column:
+        rest = F.array_join(F.filter(F.split(line, _SENTENCE_END), lambda part, j: ~cut(_place(i, j), parts)), "")
+        touched = bounds_passed(_place(i), parts) < bounds_passed(_place(i + 1) - 1, parts)
+        first = cut(_place(i), parts)
+        return F.when(cut(i, lines), None).when(~touched & ~first, line).when(F.trim(rest) != "", rest)
+
+    return F.transform(F.split(text, "\n"), left)
+
+
 def without_widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` with each widespread line or passage kept only in its first place, plus ``removed_lines``.
 
@@ -124,32 +156,23 @@ def without_widespread_lines(documents: DataFrame, site: str = "source", min_sit
     Null texts stay null. ``text`` is changed in place, other columns stay; one named
     ``removed_lines`` is replaced. It counts lines of which nothing is left.
     """
-    lines = settled(hashed_lines(documents, site))
-    widespread = widespread_lines(lines, min_sites)
+    lines = stored(hashed_lines(documents, site))
+    widespread = stored(widespread_lines(lines, min_sites))
     repeats = (
         lines.join(widespread, ["h1", "h2"])
         .where((F.col("id") != F.col("first.id")) | (F.col("pos") != F.col("first.pos")))
         .select("id", "pos", F.lit(None).cast("long").alias("at"))
     )
-    passages = repeated_passages(settled(hashed_sentences(documents, site)))
-    cuts = (
+    passages = repeated_passages(stored(hashed_sentences(documents, site)))
+    cuts = stored(
         repeats.unionByName(passages.select("id", F.lit(None).cast("int").alias("pos"), "at"))
         .groupBy(F.col("id").alias("_line_id"))
-        .agg(F.collect_set("pos").alias("_line_pos"), F.collect_set("at").alias("_parts"))
+        .agg(F.sort_array(F.collect_set("pos")).alias("_line_pos"), F.sort_array(F.collect_set("at")).alias("_parts"))
     )
-
-    def shortened(line: Column, i: Column) -> Column:
-        """What is left of a line, null if that is nothing."""
-        left = F.array_join(F.filter(
-            F.split(line, _SENTENCE_END), lambda part, j: ~F.array_contains("_parts", _place(i, j))
-        ), "")
-        touched = F.exists("_parts", lambda at: F.shiftright(at, 32) == i)
-        return F.when(F.array_contains("_line_pos", i), None).when(~touched, line).when(F.trim(left) != "", left)
-
     return (
         documents.drop("removed_lines")
         .join(cuts, documents.doc_id == F.col("_line_id"), "left")
-        .withColumn("_lines", F.when(F.col("_line_id").isNotNull(), F.transform(F.split("text", "\n"), shortened)))
+        .withColumn("_lines", F.when(F.col("_line_id").isNotNull(), _shortened(F.col("text"), F.col("_line_pos"), F.col("_parts"))))
         .withColumn("text", F.when(F.col("_line_id").isNull(), F.col("text")).otherwise(F.array_join("_lines", "\n")))
         .withColumn("removed_lines", F.when(F.col("_line_id").isNull(), 0).otherwise(F.size(F.filter("_lines", F.isnull))))
         .drop("_line_id", "_line_pos", "_parts", "_lines")

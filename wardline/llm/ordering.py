@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.session import checkpoint_root
+from wardline.session import checkpoint_root, fresh_folder
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -16,6 +16,16 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder: Spark knows its size, and deals it out anew for each join.
+
+    So a join sends a small table to the large one, and splits frequent keys over several tasks.
+    """
+    folder = fresh_folder(rows.sparkSession, "stored")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def running_total(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows that come earlier in ``order``.
 
@@ -36,3 +46,9 @@ def running_total(rows: DataFrame, order: Sequence[str], value: Column, name: st
         .withColumn(name, F.col("_start") + F.col("_inside"))
         .drop("_run", "_start", "_inside")
     )
+
+
+def bounds_passed(value: Column, bounds: Column) -> Column:
+    """How many elements of the ascending array ``bounds`` are at or below ``value``, by binary search."""
+    halves = F.lit([2**i for i in reversed(range(31))])
+    return F.aggregate(halves, F.lit(0), lambda at, n: F.when(F.get(bounds, at + n - 1) <= value, at + n).otherwise(at))
