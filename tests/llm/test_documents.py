@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
+from itertools import groupby, product
 
+import numpy as np
 import pytest
 import sentencepiece
 import xxhash
@@ -267,6 +271,29 @@ def test_spaces_and_doubled_letters_may_be_disguise(spark, disguised):
     assert all(found[i] < 0.5 for i, _, _ in rows if i % 4)
 
 
+def test_decoding_equals_trying_every_reading():
+    rng = random.Random(7)
+    restorer = toxicity.Restorer(np.log(np.random.default_rng(7).dirichlet(np.ones(64), (64, 64))).astype(np.float32))
+    for _ in range(200):
+        word = "".join(rng.choices("abl1$0", k=rng.randint(1, 6)))
+        runs = [restorer._readings(run[0], len(list(run[1]))) for run in groupby(word)]
+        scores = Counter()
+        for path in product(*runs):
+            letters, symbols = "".join(x for x, _ in path), [0, 0, *[toxicity._symbol(x) for part, _ in path for x in part], 0]
+            score = sum(c for _, c in path) + sum(float(restorer.model[t]) for t in zip(symbols, symbols[1:], symbols[2:]))
+            scores[letters] = max(score, scores.get(letters, -math.inf))
+            assert restorer.cost(word, letters) >= sum(c for _, c in path)
+        assert restorer.decode(word)[0] == pytest.approx(max(scores.values()), abs=1e-3)
+
+
+def test_long_words_and_long_runs_of_letters_take_little_time():
+    model = toxicity.Restorer(np.zeros((64, 64, 64), np.float32))
+    reader = toxicity._StemReader(model, {"zorg", "bla."}, {"zorg": -1.0})
+    started = time.monotonic()
+    found = reader.stems_in("z" * 1_000_000 + " z" * 200_000 + " o r g" + " b l" * 100_000 + " x")  # made up for the test
+    assert "zorg" in found and time.monotonic() - started < 20
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark, disguised):
     rows, labels = disguised
     docs = documents(spark, rows[:5])

@@ -4,18 +4,18 @@ Writers hide words by look-alike characters ("st0p"), spacing ("s t o p", "st op
 repetition ("sttop", "stooop"). Each disguised word is a lattice of the letters its
 characters may stand for; the Viterbi path that a character language model of the whole
 corpus finds likeliest restores it. A space may be a word break or nothing, and a doubled
-letter one or two, wherever a telling word could come out: there the frequencies of known
-words, and the letter model for all others, choose the likeliest reading. The stems of
+letter one or two, wherever a telling word could come out: there the lattice has both, and
+the frequencies of known words, and the letter model for all others, choose the path. The stems of
 the restored words are then scored by a logistic regression on labelled texts.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +48,14 @@ UNKNOWN = -3.0
 KNOWN_TEXTS = 2
 
 _SYMBOLS = 64
-_DECORATION = r"(?:([^\w\s])\1\1+|[.,;:!?\"'()\[\]{}<>|*_~-])+"
+_PUNCTUATION = ".,;:!?\"'()[]{}<>|*_~-"
+_DECORATION = rf"(?:([^\w\s])\1\1+|[{re.escape(_PUNCTUATION)}])+"
 _EDGES = re.compile(f"^{_DECORATION}|{_DECORATION.replace('1', '2')}$")
 _RUNS = re.compile(r"(.)\1*", re.DOTALL)
 _REPEATED = re.compile(r"(.)\1\1")
+_DOUBLED = re.compile(r"(.)\1")
 _TABLE_WORDS = 200_000
 _SLICE_CHARS = 1_000_000
-_MOST_READINGS = 256
 #: One letter for all that look alike, so that every disguise of a word has the word's own shape.
 _SHAPES = str.maketrans({"l": "i"} | {sign: letters[0].replace("l", "i") for sign, letters in LOOKALIKES.items()})
 _NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -112,12 +113,13 @@ class Restorer:
         self.model = model
 
     def _readings(self, char: str, times: int) -> list[tuple[str, float]]:
+        """The letters that a repeated character may stand for, with their log-probability."""
         letters = char if char.isalpha() else LOOKALIKES.get(char, "")
-        copies = (1, 2) if times > 2 else (times,)
-        return [(x * n, 0.0) for x in letters for n in copies] + [("", DROPPED)] * (letters != char)
+        found = [(x * n, 0.0) for x in letters for n in ((1, 2) if times > 2 else (times,))]
+        return found + [(x, DISGUISED) for x in letters if times == 2] + [("", DROPPED)] * (letters != char)
 
-    def decode(self, word: str) -> str:
-        """The likeliest letters behind a lower-case word."""
+    def decode(self, word: str) -> tuple[float, str]:
+        """The likeliest letters behind a lower-case word, after their log-probability."""
         paths = {(0, 0): (0.0, "")}
         for run in _RUNS.finditer(word):
             ahead: dict[tuple[int, int], tuple[float, str]] = {}
@@ -131,45 +133,37 @@ class Restorer:
                     if (a, b) not in ahead or score > ahead[a, b][0]:
                         ahead[a, b] = score, text + letters
             paths = ahead
-        return max((score + float(self.model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
-
-    def likelihood(self, word: str) -> float:
-        """Log-probability of a word's letters."""
-        a = b = 0
-        total = 0.0
-        for c in [*map(_symbol, word), 0]:
-            total += float(self.model[a, b, c])
-            a, b = b, c
-        return total
-
-    def readings(self, word: str) -> list[tuple[str, float]]:
-        """All a word may stand for if a doubled letter is one or two, with what each reading costs."""
-        choices = []
+        return max((score + float(self.model[a, b, 0]), text) for (a, b), (score, text) in paths.items())
+
+    def cost(self, word: str, letters: str) -> float:
+        """Log-probability that a word stands for these letters; minus infinity if it can't."""
+        ends = {0: 0.0}
         for run in _RUNS.finditer(word):
-            found = self._readings(run[1], len(run[0]))
-            if len(run[0]) == 2:
-                found += [(letters[0], cost + DISGUISED) for letters, cost in found if letters]
-            choices.append(found)
-        if math.prod(map(len, choices)) > _MOST_READINGS:
-            return [(self.decode(word), DISGUISED)]
-        return [("".join(x for x, _ in path), sum(cost for _, cost in path)) for path in itertools.product(*choices)]
+            ahead: dict[int, float] = {}
+            for part, cost in self._readings(run[1], len(run[0])):
+                for at, score in ends.items():
+                    if letters.startswith(part, at):
+                        ahead[at + len(part)] = max(score + cost, ahead.get(at + len(part), -math.inf))
+            ends = ahead
+        return ends.get(len(letters), -math.inf)
 
     def restore(self, word: str) -> str:
-        """The letters of a lower-case word; plain words keep theirs.
+        """The letters of a lower-case word; plain words keep theirs."""
+        word = bare(word)
+        return word if not word or word.isalpha() and not _REPEATED.search(word) else self.decode(word)[1]
+
 
-        Punctuation, and three or more equal signs, at a word's ends are decoration.
-        """
-        if word.isalpha() and not _REPEATED.search(word):
-            return word
-        word = _EDGES.sub("", word)
-        if not word or word.isalpha() and not _REPEATED.search(word):
-            return word
-        return self.decode(word)
+def bare(word: str) -> str:
+    """A word without decoration: punctuation, and three or more equal signs, at its ends."""
+    return word if word.isalpha() else word.strip(_PUNCTUATION) if word.strip(_PUNCTUATION).isalpha() else _EDGES.sub("", word)
 
 
 def shape(word: str) -> str:
-    """What all disguises of a word have in common: its letters, look-alikes as one and repeated ones once."""
-    return _RUNS.sub(r"\1", _NO_LETTERS.sub("", _EDGES.sub("", word).translate(_SHAPES)))
+    """What all disguises of a bare word have in common: its letters, look-alikes as one and repeated ones once."""
+    word = word.translate(_SHAPES)
+    if not word.isalpha():
+        word = _NO_LETTERS.sub("", word)
+    return _RUNS.sub(r"\1", word) if _DOUBLED.search(word) else word
 
 
 def stems(word: str) -> list[str]:
@@ -217,71 +211,91 @@ class _StemReader:
     def __init__(self, restorer: Restorer, wanted, words: Mapping[str, float]):
         self.restorer, self.wanted, self.words = restorer, wanted, words
         self.table: dict[str, tuple[str, ...]] = {}
-        self.openings: dict[str, str] = {}
-        self.starts = {s[: STEMS.start] for s in wanted}
-        self.shapes = {shape(s.removesuffix(".")) for s in wanted}
-        self.begun = {s[:n] for s in self.shapes for n in range(1, len(s) + 1)}
-        self.most_parts = 4 * max(map(len, self.shapes), default=0)  # each letter up to four times, all set apart
+        self.forms: dict[str, str] = {}
+        shapes = {shape(s.removesuffix(".")) for s in wanted}
+        self.begun = {s[:n] for s in shapes for n in range(1, len(s) + 1)}
+        self.shapes = {s for s in shapes if not any(s[:n] in shapes for n in range(1, len(s)))}  # the rest begin with these
+        self.lengths = sorted(set(map(len, self.shapes)))
+        self.alike: dict[str, list[str]] = {}
+        for word in words:
+            if self._tells(form := shape(word)):
+                self.alike.setdefault(form, []).append(word)
 
     def _found(self, word: str) -> tuple[str, ...]:
-        if word[: STEMS.start] in self.starts or word + "." in self.wanted:
-            return tuple(s for s in stems(word) if s in self.wanted)
-        return ()
+        return tuple(s for s in stems(word) if s in self.wanted)
 
-    def _score(self, word: str) -> float:
-        return self.words[word] if word in self.words else UNKNOWN + self.restorer.likelihood(word)
+    def _tells(self, form: str) -> bool:
+        """Whether a word of this shape may begin with a wanted stem."""
+        for n in self.lengths:
+            if form[:n] in self.shapes:
+                return True
+        return False
 
     def _read(self, word: str) -> tuple[float, str]:
-        """The likeliest reading of a word and its log-probability."""
-        word = _EDGES.sub("", word) or word
+        """The likeliest reading of a bare word after its log-probability: a known word, or letters of a new one."""
         if word in self.words:
             return self.words[word], word
-        return max((cost + self._score(letters), letters) for letters, cost in self.restorer.readings(word))
-
-    def _tells(self, form: str) -> bool:
-        """Whether a word of this shape may begin with a wanted stem."""
-        return any(form[:n] in self.shapes for n in range(1, len(form) + 1))
+        known = [(self.restorer.cost(word, k) + self.words[k], k) for k in self.alike.get(shape(word), ())]
+        score, letters = self.restorer.decode(word)
+        return max([*known, (score + UNKNOWN, letters)])
 
     def _look_up(self, word: str) -> tuple[str, ...]:
-        restored, form = self.restorer.restore(word), shape(word)
-        if form in self.begun:
-            self.openings[word] = form
-        if restored not in self.words and self._tells(form):
-            restored = self._read(word)[1]
-        return self._found(restored)
+        plain = bare(word)
+        self.forms[word] = form = shape(plain)
+        if plain in self.words:
+            return self._found(plain)
+        signs = not plain.isalpha() and shape("".join(filter(str.isalpha, plain)))  # signs may stand for nothing
+        return self._found(self._read(plain)[1]) if self._tells(form) or signs and self._tells(signs) else ()
 
     def _look_up_joined(self, parts: list[str]) -> tuple[str, ...]:
-        """Stems of the word that these make without their spaces, if that is likelier than words apart."""
-        score, word = self._read("".join(parts))
-        apart = sum(self._read(p)[0] for p in parts)
-        return self._found(word) if score + DISGUISED * (len(parts) - 1) > apart else ()
+        """Stems of the likeliest words behind these parts, where each space may be a word break or nothing."""
+        best: list[tuple[float, tuple[str, ...]]] = [(0.0, ())]
+        for end in range(1, len(parts) + 1):
+            ways = []
+            for start in range(end):
+                score, word = self._read("".join(parts[start:end]))
+                ways.append((best[start][0] + score + DISGUISED * (end - start - 1), (*best[start][1], word)))
+            best.append(max(ways))
+        return tuple(s for word in best[-1][1] for s in self._found(word))
 
     def _joined(self, words: list[str]) -> set[str]:
         """Stems of words written with spaces inside."""
         found: set[str] = set()
-        openings = self.openings
-        for first in [i for i, w in enumerate(words) if w in openings]:
-            form = openings[words[first]]
-            for last in range(first + 1, min(first + self.most_parts, len(words))):
-                before, form = len(form), _RUNS.sub(r"\1", form + shape(words[last]))
-                if form[: before + 1] not in self.begun:
+        begun = self.begun
+        words = list(filter(self.forms.__getitem__, words))
+        forms = list(map(self.forms.__getitem__, words))
+        openings = [i for i, (f, g) in enumerate(pairwise(forms)) if f in begun and (f + g[0] in begun or f[-1] == g[0])]
+        for first in openings:
+            form = forms[first]
+            if len(form) == 1 and forms[first + 1] == form:
+                continue  # of a letter set down again and again, the last one begins the word
+            parts = [words[first]]
+            for at in range(first + 1, len(forms)):
+                word, ahead = words[at], forms[at]
+                if ahead == form[-1]:
+                    if parts[-2:] != [word, word]:  # three are as good as more
+                        parts.append(word)
+                    continue
+                before, form = len(form), form + (ahead[1:] if ahead[0] == form[-1] else ahead)
+                if form[: before + 1] not in begun:
                     break
+                parts.append(word)
                 if self._tells(form):
-                    key = " ".join(words[first : last + 1])
+                    key = " ".join(parts)
                     if key not in self.table:
-                        self.table[key] = self._look_up_joined(words[first : last + 1])
+                        self.table[key] = self._look_up_joined([bare(p) for p in parts])
                     found.update(self.table[key])
-                if form not in self.begun:
+                if form not in begun:
                     break
         return found
 
     def stems_in(self, text: str | None) -> set[str]:
         if len(self.table) > _TABLE_WORDS:
             self.table.clear()
-            self.openings.clear()
+            self.forms.clear()
         words = (text or "").lower().split()
         distinct = set(words)
-        self.table.update([(w, self._look_up(w)) for w in distinct if w not in self.table])
+        self.table.update([(w, self._look_up(w)) for w in distinct if w not in self.forms])
         return self._joined(words).union(*map(self.table.__getitem__, distinct))
 
 
