@@ -121,3 +121,35 @@ def test_doubled_quotes_stay_in_their_cell(spark):
         handle.write('last_name,first_name,middle_name,birth_year,mkab_number,tap_date\n"A ""B"", C",D,,1950,7,2026-09-07\n')
     row = visit_log_scan(spark, root).first()
     assert (row.last_name, row.first_name, row.birth_year) == ('A "B", C', "D", 1950)
+
+
+HEADER = "last_name,first_name,middle_name,birth_year,mkab_number,tap_date"
+
+
+def test_records_are_exact_wherever_files_are_cut(spark):
+    rows = [(f"N{i}", "line\nbreak" * (i % 3), 'a "b", c' if i % 5 == 0 else "", 1900 + i, "x" * (i % 7), "2026-09-07") for i in range(300)]
+    rows[40] = ('"\n\n"', "\r\n", ",", 1, "é", "\n" * 50)
+
+    def cell(v) -> str:
+        return '"' + str(v).replace('"', '""') + '"' if set(str(v)) & set('",\n\r') else str(v)
+
+    root = tempfile.mkdtemp(prefix="wardline-csv-")
+    for name, end in (("a+b %20.csv", "\n"), ("c.csv", "\r\n")):
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as handle:
+            handle.write(end.join([HEADER, *[",".join(map(cell, r)) for r in rows[:100]], "", ",,,,,", *[",".join(map(cell, r)) for r in rows[100:]], ""]))
+    expected = {(name, i + 1 + 2 * (i >= 100), *[v or None for v in row]) for name in ("a+b %20.csv", "c.csv") for i, row in enumerate(rows)}
+    for size in ("97", "1009", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = [tuple(r) for r in visit_log_scan(spark, root).drop("exported_at").collect()]
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert len(got) == len(expected) and set(got) == expected, size
+
+
+def test_missing_csv_column_is_named(spark):
+    root = tempfile.mkdtemp(prefix="wardline-csv-")
+    with open(os.path.join(root, "a.csv"), "w", encoding="utf-8") as handle:
+        handle.write("last_name,first_name,birth_year\nA,B,1\n")
+    with pytest.raises(Exception, match="a.csv has no column middle_name"):
+        visit_log_scan(spark, root).collect()

@@ -31,8 +31,11 @@ def parse_report_ts(text: Column) -> Column:
 
 
 def parse_report_date(text: Column) -> Column:
-    """Date of a report timestamp text; null for junk."""
-    return parse_report_ts(text).cast("date")
+    """Date of a report timestamp text; null for junk.
+
+    The pattern checks the time, so only the text before the space is parsed.
+    """
+    return F.when(text.rlike(REPORT_TS_SHAPE), F.try_to_date(F.substring_index(text, " ", 1), REPORT_DAY_FORMAT))
 
 
 def parse_day_first_date(text: Column) -> Column:

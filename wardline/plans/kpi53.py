@@ -22,7 +22,7 @@ from wardline.constants import (
     SEX_MALE,
     WOMEN_AGE_BOUNDS,
 )
-from wardline.functions.dates import parse_report_ts
+from wardline.functions.dates import parse_report_date
 from wardline.functions.names import surname
 from wardline.functions.periods import Period
 from wardline.operators.dedupe import drop_copies, first_per_key, flag_first_per_key
@@ -52,7 +52,7 @@ def cohort_calls(
     rows = rows.where(in_cohort(F.col("sex"), F.col("age"), women, men))
     rows = rows.select(
         *FILE_ORDER, "surname", "age", "sex", "smp_diagnosis", "enrolled_on",
-        parse_report_ts(F.col("called_at")).cast("date").alias("called_on"),
+        parse_report_date(F.col("called_at")).alias("called_on"),
     ).where(F.col("called_on").isNotNull())
     if period is not None:
         rows = rows.where(period.contains(F.col("called_on")))

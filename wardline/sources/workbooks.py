@@ -195,7 +195,7 @@ def scan_workbooks(spark: SparkSession, root: str, layout: ReportLayout, pattern
         for i, (_header, name, kind) in enumerate(layout.columns)
     ]
     return decoded.select(
-        relative_name(F.col("path"), root).alias("file_name"),
+        relative_name(F.col("path"), root, encoded=False).alias("file_name"),
         "row_no",
         F.col("mtime").cast("timestamp_ntz").alias("exported_at"),
         *typed,

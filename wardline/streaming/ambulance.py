@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardline.constants import ANSWER_YES, HOME_ORG_ID
-from wardline.functions.dates import parse_report_ts
+from wardline.functions.dates import parse_report_date
 from wardline.operators.dedupe import first_per_key
 from wardline.plans.kpi53 import followup_cards, in_cohort, link_cards
 from wardline.session import ship_to_executors
@@ -41,7 +41,7 @@ def qualifying_calls(calls: DataFrame, org_id: int = HOME_ORG_ID) -> DataFrame:
     rows = rows.where(in_cohort(F.col("sex"), F.col("age")))
     return rows.select(
         *CALL_COLUMNS[:5],
-        parse_report_ts(F.col("called_at")).cast("date").alias("called_on"),
+        parse_report_date(F.col("called_at")).alias("called_on"),
         "smp_diagnosis", "enrolled_on",
     ).where(F.col("called_on").isNotNull())
 
