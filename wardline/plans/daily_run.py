@@ -96,8 +96,16 @@ def run_day(spark: SparkSession, folder: str, as_of: date, root: str) -> list[tu
         path = f"{base}/worklists/{name}"
         step(name, path, lambda: write_division_fanout(job(spark, folder, as_of), path, sort_columns(order)))
     published = f"{source}/scorecard_published"
-    step("scorecard_published", published,
-         lambda: scorecard.write_published(scorecard.publish_frame(stored("scorecard")), published))
+
+    def publish() -> None:
+        """Publishes the scorecard unless that of a later day is out."""
+        days = read_history(spark, f"{source}/published_days")
+        newest = days.agg(F.max("as_of")).first()[0] if days else None
+        if newest is None or newest <= as_of:
+            scorecard.write_published(scorecard.publish_frame(stored("scorecard")), published)
+            spark.range(0, 1, 1, 1).select(F.lit(as_of).alias("as_of")).write.mode("append").parquet(f"{source}/published_days")
+
+    step("scorecard_published", published, publish)
     record(_FINISHED)
     return report
 

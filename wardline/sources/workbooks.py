@@ -18,7 +18,7 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -40,7 +40,8 @@ class ReportLayout:
     ``columns`` holds ``(source, column name, Spark type)``. By default ``source`` is the
     header text and the header row follows ``title_rows`` banner rows. With
     ``by_letter`` the sheet has no usable header: ``source`` is a column letter such as
-    ``"C"``, and data starts right after ``title_rows`` rows. Rows count by the numbers the
+    ``"C"``, and data starts right after ``title_rows`` rows; if ``header_row`` is given,
+    every such column needs some text there. Rows count by the numbers the
     sheet gives them, so blank rows that it leaves out change nothing.
 
     A header that the sheet lacks is an error unless its column is in ``optional``. Date
@@ -53,6 +54,7 @@ class ReportLayout:
     title_rows: int = 1
     footer_rows: int = 0
     by_letter: bool = False
+    header_row: int | None = None
     optional: frozenset[str] = frozenset()
     day_texts: frozenset[str] = frozenset()
     time_texts: frozenset[str] = frozenset()
@@ -132,6 +134,11 @@ def _data_rows(rows, layout: ReportLayout) -> Iterator[tuple[int, list[str | Non
     first = layout.title_rows + 1
     if layout.by_letter:
         positions = [_column_index(letter) for letter, _name, _type in layout.columns]
+        titles = cells_at.get(layout.header_row, []) if layout.header_row else None
+        missing = [letter for (letter, _name, _type), p in zip(layout.columns, positions)
+                   if titles is not None and not any(titles[p : p + 1])]
+        if missing:
+            raise ValueError(f"the sheet has no header in column {', '.join(missing)}")
     elif last < first:
         return
     else:
@@ -145,21 +152,20 @@ def _data_rows(rows, layout: ReportLayout) -> Iterator[tuple[int, list[str | Non
         first += 1
     for row_no, sheet_row in enumerate(range(first, last + 1), start=1):
         cells = cells_at.get(sheet_row, [])
-        if any(cell is not None for cell in cells):
-            yield row_no, [cells[p] if p is not None and p < len(cells) else None for p in positions]
+        bound = [cells[p] or None if p is not None and p < len(cells) else None for p in positions]
+        if any(bound):
+            yield row_no, bound
 
 
-def _decoder(layout: ReportLayout):
+def _decoder(layout_of: Callable[[str], ReportLayout]):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
-            out = {"path": [], "mtime": [], "row_no": [], "cells": []}
             for path, mtime, content in zip(files["path"], files["modificationTime"], files["content"]):
-                for row_no, cells in _data_rows(decode_workbook(bytes(content)), layout):
-                    out["path"].append(path)
-                    out["mtime"].append(mtime)
-                    out["row_no"].append(row_no)
-                    out["cells"].append(cells)
-            yield pd.DataFrame(out)
+                try:
+                    rows = list(_data_rows(decode_workbook(bytes(content)), layout_of(path)))
+                except ValueError as fault:
+                    raise ValueError(f"{path}: {fault}") from fault
+                yield pd.DataFrame({"path": path, "mtime": mtime, "row_no": [r for r, _ in rows], "cells": [c for _, c in rows]})
 
     return decode
 
@@ -169,6 +175,8 @@ def _typed(cell: Column, name: str, kind: str, layout: ReportLayout) -> Column:
     serial = F.when(cell.rlike(r"^\d+(\.\d+)?\z"), cell.cast("double"))
     seconds = F.round(serial * 86400).cast("long")
     moment = F.lit("1899-12-30").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    if kind == "timestamp_ntz":
+        return F.coalesce(moment, cell.try_cast(kind))
     if kind == "date":
         return F.coalesce(moment.cast("date"), cell.try_cast("date"))
     if name in layout.day_texts:
@@ -178,27 +186,25 @@ def _typed(cell: Column, name: str, kind: str, layout: ReportLayout) -> Column:
     return cell.try_cast(kind)
 
 
-def scan_workbooks(spark: SparkSession, root: str, layout: ReportLayout, pattern: str = "*.xlsx") -> DataFrame:
-    """Typed rows of every workbook export under ``root``."""
+def decoded_workbooks(spark: SparkSession, root: str, layout_of: Callable[[str], ReportLayout], pattern: str = "*.xlsx") -> DataFrame:
+    """``path, mtime, row_no`` and ``cells`` (texts in the layout's order) of all workbooks, each read by its own layout."""
     ship_to_executors(spark)
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .load(root)
-    )
-    decoded = files.mapInPandas(
-        _decoder(layout), "path string, mtime timestamp, row_no long, cells array<string>"
-    )
-    typed = [
-        _typed(F.get(F.col("cells"), i), name, kind, layout).alias(name)
-        for i, (_header, name, kind) in enumerate(layout.columns)
-    ]
-    return decoded.select(
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern).load(root)
+    return files.mapInPandas(_decoder(layout_of), "path string, mtime timestamp, row_no long, cells array<string>")
+
+
+def typed_cells(layout: ReportLayout) -> list[Column]:
+    """The layout's columns in their declared types, from ``cells``."""
+    return [_typed(F.get(F.col("cells"), i), name, kind, layout).alias(name) for i, (_header, name, kind) in enumerate(layout.columns)]
+
+
+def scan_workbooks(spark: SparkSession, root: str, layout: ReportLayout, pattern: str = "*.xlsx") -> DataFrame:
+    """Typed rows of every workbook export under ``root``. Empty text is null; rows without any value are left out."""
+    return decoded_workbooks(spark, root, lambda _path: layout, pattern).select(
         relative_name(F.col("path"), root, encoded=False).alias("file_name"),
         "row_no",
         F.col("mtime").cast("timestamp_ntz").alias("exported_at"),
-        *typed,
+        *typed_cells(layout),
     )
 
 
@@ -218,10 +224,108 @@ PRESCRIPTIONS_LAYOUT = ReportLayout(
     title_rows=12,
     footer_rows=18,
     by_letter=True,
+    header_row=1,
     day_texts=frozenset({"issued_on"}),
 )
 
-# Certificate export: header texts of the source system and the columns they bind to.
+# Booking export: columns by sheet letter; header and 2 banner rows above the data, 4 footer rows.
+BOOKINGS_LAYOUT = ReportLayout(
+    columns=(
+        ("A", "division", "string"),
+        ("C", "office", "string"),
+        ("H", "person_raw", "string"),
+        ("K", "slot_at", "timestamp_ntz"),
+        ("O", "status", "string"),
+    ),
+    title_rows=3,
+    footer_rows=4,
+    by_letter=True,
+    header_row=1,
+)
+
+# Exports with one title row and a header row: header texts of the source system and the columns they bind to.
+CHECKUPS_LAYOUT = ReportLayout(
+    columns=(
+        ("ОГРН", "org_id", "bigint"),
+        ("Структурное подразделение", "unit", "string"),
+        ("ФИО пациента", "person", "string"),
+        ("Номер МКАБ", "record_no", "string"),
+        ("Врач подписывающий заключение диспансеризации", "doctor", "string"),
+        ("Причина закрытия", "close_reason", "string"),
+        ("Вид обследования", "exam_type", "string"),
+        ("Дата закрытия карты диспансеризации", "closed_at", "string"),
+        ("Дата создания карты диспансеризации", "card_created_at", "string"),
+        ("Дата рождения", "birth_date", "string"),
+        ("Статус актуальный", "status_text", "string"),
+        ("Текст сообщения", "message", "string"),
+    ),
+    day_texts=frozenset({"birth_date"}),
+    time_texts=frozenset({"closed_at", "card_created_at"}),
+)
+TELE_CLOSURES_LAYOUT = ReportLayout(
+    columns=(
+        ("ОГРН медицинской организации", "org_id", "bigint"),
+        ("Наименование медицинской организации", "org_name", "string"),
+        ("ФИО пациента", "person", "string"),
+        ("Закрытие диспансеризации через телемедицинские консультации", "closed_at", "string"),
+    ),
+    time_texts=frozenset({"closed_at"}),
+)
+DOCTOR_SLOTS_LAYOUT = ReportLayout(
+    columns=(
+        ("ОГРН", "org_id", "bigint"),
+        ("Врач", "doctor", "string"),
+        ("Дата", "slot_day", "string"),
+        ("Всего", "slots_total", "int"),
+        ("Занято", "booked", "int"),
+    ),
+    day_texts=frozenset({"slot_day"}),
+)
+DOCTOR_SCHEDULE_LAYOUT = ReportLayout(
+    columns=(
+        ("ОГРН", "org_id", "bigint"),
+        ("ФИО врача", "doctor", "string"),
+        ("Подразделение", "division", "string"),
+        ("Должность", "job_title", "string"),
+    ),
+)
+AMBULANCE_CALLS_LAYOUT = ReportLayout(
+    columns=(
+        ("ОГРН", "org_id", "bigint"),
+        ("Фамилия", "surname", "string"),
+        ("Возраст", "age", "int"),
+        ("Пол", "sex", "string"),
+        ("Дата и время приема вызова", "called_at", "string"),
+        ("Диагноз, поставленный СМП", "smp_diagnosis", "string"),
+        ("Сопоставление диагноза СМП и и диагноза ДН", "diagnosis_match", "string"),
+        ("Дата постановки на д-учет", "enrolled_on", "date"),
+    ),
+    time_texts=frozenset({"called_at"}),
+)
+FOLLOWUP_CARDS_LAYOUT = ReportLayout(
+    columns=(
+        ("ОГРН", "org_id", "bigint"),
+        ("Фамилия И.О. Больного (И.О. кратко)", "short_name", "string"),
+        ("Возраст", "age", "int"),
+        ("Дата открытия карты ДН", "opened_on", "date"),
+        ("Шифр д-за по МКБ-Х", "diagnosis", "string"),
+        ("mkabid", "mkab_id", "string"),
+    ),
+)
+PALLIATIVE_REGISTER_LAYOUT = ReportLayout(
+    columns=(
+        ("ОГРН", "org_id", "bigint"),
+        ("Подразделение", "unit", "string"),
+        ("Фамилия пациента", "last_name", "string"),
+        ("Имя пациента", "first_name", "string"),
+        ("Отчество пациента", "middle_name", "string"),
+        ("Год рождения пациента", "birth_year", "int"),
+        ("Возраст пациента", "age", "int"),
+        ("Дата последнего ТАПа", "last_visit_at", "string"),
+    ),
+    time_texts=frozenset({"last_visit_at"}),
+)
+
 CERTIFICATES_LAYOUT = ReportLayout(
     columns=(
         ("ОГРН", "org_id", "bigint"),
@@ -234,7 +338,5 @@ CERTIFICATES_LAYOUT = ReportLayout(
         ('Признак "необходимо сформировать справку по форме 095/у" для ТАП', "required", "int"),
         ('Признак "справка сформирована корректно"', "correct", "int"),
     ),
-    title_rows=1,
-    footer_rows=1,
     time_texts=frozenset({"diagnosed_at"}),
 )
