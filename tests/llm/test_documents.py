@@ -280,7 +280,7 @@ def test_decoding_equals_trying_every_reading():
         scores = Counter()
         for path in product(*runs):
             letters, symbols = "".join(x for x, _ in path), [0, 0, *[toxicity._symbol(x) for part, _ in path for x in part], 0]
-            score = sum(c for _, c in path) + sum(float(restorer.model[t]) for t in zip(symbols, symbols[1:], symbols[2:]))
+            score = sum(c for _, c in path) + sum(restorer.model[a][b][c] for a, b, c in zip(symbols, symbols[1:], symbols[2:]))
             scores[letters] = max(score, scores.get(letters, -math.inf))
             assert restorer.cost(word, letters) >= sum(c for _, c in path)
         assert restorer.decode(word)[0] == pytest.approx(max(scores.values()), abs=1e-3)

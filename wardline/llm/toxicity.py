@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -54,13 +55,14 @@ _EDGES = re.compile(f"^{_DECORATION}|{_DECORATION.replace('1', '2')}$")
 _RUNS = re.compile(r"(.)\1*", re.DOTALL)
 _REPEATED = re.compile(r"(.)\1\1")
 _DOUBLED = re.compile(r"(.)\1")
-_TABLE_WORDS = 200_000
+_TABLE_WORDS = 500_000
 _SLICE_CHARS = 1_000_000
 #: One letter for all that look alike, so that every disguise of a word has the word's own shape.
 _SHAPES = str.maketrans({"l": "i"} | {sign: letters[0].replace("l", "i") for sign, letters in LOOKALIKES.items()})
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
+@cache
 def _symbol(char: str) -> int:
     """Number of a letter for the language model: a-z have their own, other letters share 37, the rest is 0."""
     char = char.lower()[:1]
@@ -110,7 +112,7 @@ class Restorer:
     """Restores disguised words under a letter model."""
 
     def __init__(self, model: np.ndarray):
-        self.model = model
+        self.model = [[after.tolist() for after in pairs] for pairs in model]
 
     def _readings(self, char: str, times: int) -> list[tuple[str, float]]:
         """The letters that a repeated character may stand for, with their log-probability."""
@@ -120,6 +122,13 @@ class Restorer:
 
     def decode(self, word: str) -> tuple[float, str]:
         """The likeliest letters behind a lower-case word, after their log-probability."""
+        if _plain(word):
+            a = b = 0
+            total = 0.0
+            for c in [*map(_symbol, word), 0]:
+                total += self.model[a][b][c]
+                a, b = b, c
+            return total, word
         paths = {(0, 0): (0.0, "")}
         for run in _RUNS.finditer(word):
             ahead: dict[tuple[int, int], tuple[float, str]] = {}
@@ -128,12 +137,12 @@ class Restorer:
                     score += cost
                     for x in letters:
                         c = _symbol(x)
-                        score += float(self.model[a, b, c])
+                        score += self.model[a][b][c]
                         a, b = b, c
                     if (a, b) not in ahead or score > ahead[a, b][0]:
                         ahead[a, b] = score, text + letters
             paths = ahead
-        return max((score + float(self.model[a, b, 0]), text) for (a, b), (score, text) in paths.items())
+        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in paths.items())
 
     def cost(self, word: str, letters: str) -> float:
         """Log-probability that a word stands for these letters; minus infinity if it can't."""
@@ -153,6 +162,11 @@ class Restorer:
         return word if not word or word.isalpha() and not _REPEATED.search(word) else self.decode(word)[1]
 
 
+def _plain(word: str) -> bool:
+    """Whether a word can only stand for its own letters."""
+    return word.isalpha() and not _DOUBLED.search(word)
+
+
 def bare(word: str) -> str:
     """A word without decoration: punctuation, and three or more equal signs, at its ends."""
     return word if word.isalpha() else word.strip(_PUNCTUATION) if word.strip(_PUNCTUATION).isalpha() else _EDGES.sub("", word)
@@ -212,7 +226,8 @@ class _StemReader:
         self.restorer, self.wanted, self.words = restorer, wanted, words
         self.table: dict[str, tuple[str, ...]] = {}
         self.forms: dict[str, str] = {}
-        shapes = {shape(s.removesuffix(".")) for s in wanted}
+        self.steps: dict[tuple[str, str], tuple[str, bool] | None] = {}
+        self.complete = shapes = {shape(s.removesuffix(".")) for s in wanted}
         self.begun = {s[:n] for s in shapes for n in range(1, len(s) + 1)}
         self.shapes = {s for s in shapes if not any(s[:n] in shapes for n in range(1, len(s)))}  # the rest begin with these
         self.lengths = sorted(set(map(len, self.shapes)))
@@ -235,6 +250,8 @@ class _StemReader:
         """The likeliest reading of a bare word after its log-probability: a known word, or letters of a new one."""
         if word in self.words:
             return self.words[word], word
+        if _plain(word):
+            return self.restorer.decode(word)[0] + UNKNOWN, word
         known = [(self.restorer.cost(word, k) + self.words[k], k) for k in self.alike.get(shape(word), ())]
         score, letters = self.restorer.decode(word)
         return max([*known, (score + UNKNOWN, letters)])
@@ -242,10 +259,11 @@ class _StemReader:
     def _look_up(self, word: str) -> tuple[str, ...]:
         plain = bare(word)
         self.forms[word] = form = shape(plain)
-        if plain in self.words:
-            return self._found(plain)
-        signs = not plain.isalpha() and shape("".join(filter(str.isalpha, plain)))  # signs may stand for nothing
-        return self._found(self._read(plain)[1]) if self._tells(form) or signs and self._tells(signs) else ()
+        if not self._tells(form):
+            signs = not plain.isalpha() and shape("".join(filter(str.isalpha, plain)))  # signs may stand for nothing
+            if not signs or not self._tells(signs):
+                return ()
+        return self._found(plain if plain in self.words or _plain(plain) else self._read(plain)[1])
 
     def _look_up_joined(self, parts: list[str]) -> tuple[str, ...]:
         """Stems of the likeliest words behind these parts, where each space may be a word break or nothing."""
@@ -264,7 +282,8 @@ class _StemReader:
         begun = self.begun
         words = list(filter(self.forms.__getitem__, words))
         forms = list(map(self.forms.__getitem__, words))
-        openings = [i for i, (f, g) in enumerate(pairwise(forms)) if f in begun and (f + g[0] in begun or f[-1] == g[0])]
+        steps = self.steps
+        openings = [i for i, pair in enumerate(pairwise(forms)) if pair[0] in begun and steps.get(pair, True)]
         for first in openings:
             form = forms[first]
             if len(form) == 1 and forms[first + 1] == form:
@@ -276,11 +295,14 @@ class _StemReader:
                     if parts[-2:] != [word, word]:  # three are as good as more
                         parts.append(word)
                     continue
-                before, form = len(form), form + (ahead[1:] if ahead[0] == form[-1] else ahead)
-                if form[: before + 1] not in begun:
+                pair = form, ahead
+                if pair not in steps:
+                    steps[pair] = self._step(form, ahead)
+                if not steps[pair]:
                     break
+                form, tells = steps[pair]
                 parts.append(word)
-                if self._tells(form):
+                if tells:
                     key = " ".join(parts)
                     if key not in self.table:
                         self.table[key] = self._look_up_joined([bare(p) for p in parts])
@@ -289,14 +311,24 @@ class _StemReader:
                     break
         return found
 
+    def _step(self, form: str, ahead: str) -> tuple[str, bool] | None:
+        """The shape of two parts as one, and whether the second completes a wanted one; None if no wanted word goes on like that."""
+        both, tells = form + (ahead[1:] if ahead[0] == form[-1] else ahead), False
+        for n in range(len(form) + 1, len(both) + 1):
+            if both[:n] not in self.begun:
+                return (both, True) if tells else None
+            tells = tells or both[:n] in self.complete
+        return both, tells
+
     def stems_in(self, text: str | None) -> set[str]:
-        if len(self.table) > _TABLE_WORDS:
+        if len(self.forms) + len(self.table) + len(self.steps) > _TABLE_WORDS:
             self.table.clear()
             self.forms.clear()
+            self.steps.clear()
         words = (text or "").lower().split()
         distinct = set(words)
-        self.table.update([(w, self._look_up(w)) for w in distinct if w not in self.forms])
-        return self._joined(words).union(*map(self.table.__getitem__, distinct))
+        self.table.update([(w, found) for w in distinct if w not in self.forms and (found := self._look_up(w))])
+        return self._joined(words).union(*[self.table[w] for w in distinct if w in self.table])
 
 
 def fit_weights(texts: list[tuple[int, list[str]]], steps: int = 200) -> tuple[dict[str, float], float]:
