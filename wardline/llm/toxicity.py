@@ -16,7 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import cache
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,7 @@ _EDGES = re.compile(f"^{_DECORATION}|{_DECORATION.replace('1', '2')}$")
 _RUNS = re.compile(r"(.)\1*", re.DOTALL)
 _REPEATED = re.compile(r"(.)\1\1")
 _DOUBLED = re.compile(r"(.)\1")
+_DOUBLES = re.compile(r"(.)\1+", re.DOTALL)
 _TABLE_WORDS = 500_000
 _SLICE_CHARS = 1_000_000
 #: One letter for all that look alike, so that every disguise of a word has the word's own shape.
@@ -174,10 +175,8 @@ def bare(word: str) -> str:
 
 def shape(word: str) -> str:
     """What all disguises of a bare word have in common: its letters, look-alikes as one and repeated ones once."""
-    word = word.translate(_SHAPES)
-    if not word.isalpha():
-        word = _NO_LETTERS.sub("", word)
-    return _RUNS.sub(r"\1", word) if _DOUBLED.search(word) else word
+    word = word.replace("l", "i") if word.isalpha() else _NO_LETTERS.sub("", word.translate(_SHAPES))
+    return _DOUBLES.sub(r"\1", word)
 
 
 def stems(word: str) -> list[str]:
@@ -230,18 +229,34 @@ class _StemReader:
         self.complete = shapes = {shape(s.removesuffix(".")) for s in wanted}
         self.begun = {s[:n] for s in shapes for n in range(1, len(s) + 1)}
         self.shapes = {s for s in shapes if not any(s[:n] in shapes for n in range(1, len(s)))}  # the rest begin with these
-        self.lengths = sorted(set(map(len, self.shapes)))
+        self.ways, self.ends = self._ways_on()
         self.alike: dict[str, list[str]] = {}
         for word in words:
             if self._tells(form := shape(word)):
                 self.alike.setdefault(form, []).append(word)
 
+    def _ways_on(self) -> tuple[dict[str, set[str]], dict[str, set[str]]]:
+        """How a shape can go on after each beginning: first two letters (or the only one), and single letters that complete it."""
+        ways: dict[str, set[str]] = {start: {start[-1]} for start in self.begun}
+        ends: dict[str, set[str]] = {start: set() for start in self.begun}
+        for form in self.begun:
+            start, last = form[:-1], form[-1]
+            if start:
+                ways[start].update((last, start[-1] + last))
+                if form in self.complete:
+                    ends[start].add(last)
+            if start[:-1]:
+                ways[start[:-1]].add(form[-2:])
+        return ways, ends
+
     def _found(self, word: str) -> tuple[str, ...]:
         return tuple(s for s in stems(word) if s in self.wanted)
 
     def _tells(self, form: str) -> bool:
         """Whether a word of this shape may begin with a wanted stem."""
-        for n in self.lengths:
+        for n in range(1, len(form) + 1):
+            if form[:n] not in self.begun:
+                return False
             if form[:n] in self.shapes:
                 return True
         return False
@@ -280,10 +295,14 @@ class _StemReader:
         """Stems of words written with spaces inside."""
         found: set[str] = set()
         begun = self.begun
-        words = list(filter(self.forms.__getitem__, words))
         forms = list(map(self.forms.__getitem__, words))
-        steps = self.steps
-        openings = [i for i, pair in enumerate(pairwise(forms)) if pair[0] in begun and steps.get(pair, True)]
+        if "" in forms:
+            words, forms = list(compress(words, forms)), list(filter(None, forms))
+        steps, ways, ends = self.steps, self.ways, self.ends
+        openings = [
+            i for i, (form, ahead) in enumerate(pairwise(forms))
+            if form in begun and (ahead[:2] in ways[form] or ahead[0] in ends[form])
+        ]
         for first in openings:
             form = forms[first]
             if len(form) == 1 and forms[first + 1] == form:
@@ -327,8 +346,8 @@ class _StemReader:
             self.steps.clear()
         words = (text or "").lower().split()
         distinct = set(words)
-        self.table.update([(w, found) for w in distinct if w not in self.forms and (found := self._look_up(w))])
-        return self._joined(words).union(*[self.table[w] for w in distinct if w in self.table])
+        self.table.update([(w, found) for w in distinct.difference(self.forms) if (found := self._look_up(w))])
+        return self._joined(words).union(*map(self.table.__getitem__, self.table.keys() & distinct))
 
 
 def fit_weights(texts: list[tuple[int, list[str]]], steps: int = 200) -> tuple[dict[str, float], float]:
