@@ -72,6 +72,9 @@ CASES = {
     "kpi22_name_mismatches": (kpi22.name_mismatches, kpi22_sql.NAME_MISMATCHES_SQL),
     "kpi22_office_load": (kpi22.office_load, kpi22_sql.OFFICE_LOAD_SQL),
     "kpi24_closure_lag": (kpi24.closure_lag, checkups_sql.CLOSURE_LAG_SQL),
+    "kpi24_running_share": (kpi24.running_share, checkups_sql.RUNNING_SHARE_SQL),
+    "kpi19_slot_use": (kpi19.slot_use, people_sql.SLOT_USE_SQL),
+    "kpi187_mistyped_visits": (kpi187.mistyped_visits, people_sql.MISTYPED_VISITS_SQL),
     "doctor_open_items": (open_items.doctor_open_items, open_items_sql.OPEN_ITEMS_SQL),
     "scorecard": (scorecard.scorecard, scorecard_sql.SCORECARD_SQL),
     "scorecard_publish": (scorecard.publish, scorecard_sql.PUBLISH_SQL),

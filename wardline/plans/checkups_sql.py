@@ -10,6 +10,7 @@ from wardline.plans.sql_rules import (
     monday,
     pct_divided_first,
     report_date,
+    report_ts,
     surname,
 )
 
@@ -19,7 +20,8 @@ FIRST = "DATE '${first}'"
 _PASSED_ALL = f"""
 passed_all AS (
     SELECT exported_at, file_name, row_no, org_id, unit, person, record_no, doctor,
-           {report_date("closed_at")} AS closed_on, {division_by_prefix("unit")} AS division
+           {report_date("closed_at")} AS closed_on, {report_ts("closed_at")} AS closed_ts,
+           {division_by_prefix("unit")} AS division
     FROM {distinct_rows("checkups", f"close_reason = 'Обследование пройдено' AND exam_type IN {EXAM_TYPES}")}
     WHERE {report_date("closed_at")} IS NOT NULL
 )"""
@@ -167,3 +169,15 @@ pairs AS (
 )
 SELECT division, lag_days, count(*) AS closures FROM pairs GROUP BY ALL
 """
+
+RUNNING_SHARE_SQL = f"WITH {_PASSED_ALL}, {_CLOSURES_ALL}" + """
+, rows AS (
+    SELECT *, EXISTS (SELECT 1 FROM closures_all c
+                      WHERE c.surname IS NOT DISTINCT FROM p.person AND c.closed_on = p.closed_on) AS remote
+    FROM passed_all p
+)
+SELECT file_name, row_no, division, closed_ts, remote,
+       CASE WHEN count(*) OVER latest = 100 THEN count_if(remote) OVER latest END AS remote_count
+FROM rows
+WINDOW latest AS (PARTITION BY division ORDER BY closed_ts, exported_at, file_name, row_no ROWS 99 PRECEDING)
+"""

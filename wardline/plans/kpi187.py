@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.constants import HOME_ORG_ID
 from wardline.functions.dates import parse_iso_date, recency_band
 from wardline.functions.divisions import division_of
+from wardline.functions.names import plain_name
 from wardline.functions.rates import pct_scaled_first
 from wardline.operators.dedupe import drop_copies, first_per_key
 from wardline.operators.joins import null_safe_join
@@ -113,3 +114,47 @@ def monthly_coverage(spark: SparkSession, folder: str, org_id: int = HOME_ORG_ID
     return counts.select(
         "month", "division", "is_total", "patients", "visited", pct_scaled_first(F.col("visited"), F.col("patients")).alias("pct")
     )
+
+
+def _slips(name: Column) -> Column:
+    """A name, and the name without each of its letters: names one slip apart have one of these in common."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+    return F.array_distinct(F.array_append(F.transform(places, lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substr(name, i + 1))), name))
+
+
+def one_slip_apart(a: Column, b: Column) -> Column:
+    """Whether inserting, deleting or replacing one letter, or swapping two neighbours, turns one name into the other."""
+    edits = F.levenshtein(a, b)
+    swapped = F.exists(
+        F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))),
+        lambda i: F.concat(F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substr(a, i + 2)) == b,
+    )
+    return (edits == 1) | ((edits == 2) & (F.length(a) == F.length(b)) & swapped)
+
+
+def mistyped_visits(spark: SparkSession, folder: str, org_id: int = HOME_ORG_ID) -> DataFrame:
+    """Home visits whose patient isn't in the register, with each patient of that birth year one slip away.
+
+    Each spelling is compared once, however many visits have it, and only with names that
+    share it or a form with one letter less.
+    """
+    tables = Tables(spark, folder)
+
+    def plain(name: Column) -> Column:
+        return plain_name(F.regexp_replace(name, r"\s+", " "))
+
+    patients = tables.palliative_register.where(F.col("org_id") == F.lit(org_id)).select(
+        plain(F.concat_ws(" ", "last_name", "first_name", "middle_name")).alias("meant"), F.col("birth_year").alias("born")
+    ).where("born is not null").distinct()
+    visits = drop_copies(tables.read("home_visits").where("patient is not null and birth_year is not null")).withColumn("typed", plain(F.col("patient")))
+    unknown = visits.select("typed", "birth_year").distinct().join(
+        patients, (F.col("typed") == F.col("meant")) & (F.col("birth_year") == F.col("born")), "left_anti"
+    )
+    candidates = unknown.withColumn("form", F.explode(_slips(F.col("typed")))).join(
+        patients.withColumn("m_form", F.explode(_slips(F.col("meant")))),
+        (F.col("birth_year") == F.col("born")) & (F.col("form") == F.col("m_form")),
+    ).select("typed", "birth_year", "meant").distinct()
+    found = candidates.where(one_slip_apart(F.col("typed"), F.col("meant")))
+    return visits.join(found, ["typed", "birth_year"]).select(
+        "file_name", "row_no", "patient", "birth_year", "visited_on", "visited_by", "meant"
+    )

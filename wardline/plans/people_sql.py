@@ -9,8 +9,11 @@ from wardline.plans.sql_rules import (
     distinct_rows,
     division_of,
     iso_date,
+    monday,
+    pct_divided_first,
     pct_scaled_first,
     report_ts,
+    strict_day_first_date,
     strip,
     surname,
 )
@@ -129,3 +132,50 @@ rows AS (
 )
 SELECT month, division, is_total, patients, visited, {pct_scaled_first("visited", "patients")} AS pct FROM rows
 """
+
+SLOT_USE_SQL = f"""
+WITH slots AS (
+    SELECT file_name, row_no, {strip("doctor")} AS doctor, {monday(strict_day_first_date("slot_day"))} AS week_start,
+           coalesce(slots_total, 0) AS slots, coalesce(booked, 0) AS booked
+    FROM {distinct_rows("doctor_slots", f"org_id = {HOME_ORG}")}
+    WHERE {strict_day_first_date("slot_day")} IS NOT NULL
+),
+divisions AS (
+    SELECT DISTINCT {strip("doctor")} AS s_doctor, {division_of("split_part(division, ' [', 1)")} AS division
+    FROM doctor_schedule WHERE org_id = {HOME_ORG}
+),
+rows AS (
+    SELECT week_start, coalesce(division, 'Не указано') AS division, false AS is_total,
+           CAST(sum(slots) AS BIGINT) AS slots, CAST(sum(booked) AS BIGINT) AS booked
+    FROM slots LEFT JOIN divisions ON s_doctor IS NOT DISTINCT FROM doctor GROUP BY ALL
+    UNION ALL
+    SELECT week_start, 'ВСЕГО', true, CAST(sum(slots) AS BIGINT), CAST(sum(booked) AS BIGINT) FROM slots GROUP BY ALL
+)
+SELECT *, {pct_divided_first("booked", "slots")} AS pct FROM rows
+"""
+
+
+def _plain(name: str) -> str:
+    return f"trim(regexp_replace(replace(upper({name}), 'Ё', 'Е'), '\\s+', ' ', 'g'))"
+
+
+MISTYPED_VISITS_SQL = f"""
+WITH patients AS (
+    SELECT DISTINCT {_plain("concat_ws(' ', last_name, first_name, middle_name)")} AS meant, birth_year
+    FROM palliative_register WHERE org_id = {HOME_ORG}
+),
+typed AS (
+    SELECT *, {_plain("patient")} AS typed FROM {distinct_rows("home_visits")} WHERE patient IS NOT NULL
+),
+compared AS (
+    SELECT v.*, p.meant, range(1, greatest(len(typed), len(meant)) + 1) AS places
+    FROM typed v JOIN patients p USING (birth_year)
+    WHERE abs(len(typed) - len(meant)) <= 1
+      AND NOT EXISTS (SELECT 1 FROM patients q WHERE q.meant = v.typed AND q.birth_year = v.birth_year)
+)
+SELECT file_name, row_no, patient, birth_year, visited_on, visited_by, meant
+FROM compared
+WHERE len(list_filter(places, lambda i: left(typed, i - 1) = left(meant, i - 1) AND (
+    typed[i + 1:] = meant[i + 1:] OR typed[i:] = meant[i + 1:] OR typed[i + 1:] = meant[i:]
+    OR (typed[i] = meant[i + 1] AND typed[i + 1] = meant[i] AND typed[i + 2:] = meant[i + 2:])))) > 0
+"""
