@@ -32,7 +32,7 @@ def pair_days(days: list[int], checkups: list[int], closed: list[int], max_lag:
     """How many check-ups of one day pair with closures of another, keyed by the places of both in the ascending ``days``.
 
     As many pairs as possible, with the fewest days between them: starting from pairs on
-    the same day, the cheapest chain of changes that adds a pair is applied until none is left.
+    the same day, the cheapest chains of changes that add a pair are applied until none is left.
     """
     pairs = Counter({(i, i): min(n) for i, n in enumerate(zip(checkups, closed)) if min(n)})
     spare = [n - pairs[i, i] for i, n in enumerate(checkups)]
@@ -52,20 +52,20 @@ def pair_days(days: list[int], checkups: list[int], closed: list[int], max_lag:
                         if pairs[other, j] and freed < cost[other]:
                             cost[other], taker[other] = freed, j
                             waiting.append(other)
-        end = min((j for j, n in enumerate(wanted) if n), key=reached.__getitem__, default=None)
-        if end is None or reached[end] == inf:
+        least = min((reached[j] for j, n in enumerate(wanted) if n), default=inf)
+        if least == inf:
             return +pairs
-        added, given, j = [(giver[end], end)], [], end
-        while taker[giver[j]] >= 0:
-            given.append((giver[j], taker[giver[j]]))
-            j = taker[giver[j]]
-            added.append((giver[j], j))
-        start = giver[j]
-        n = min(spare[start], wanted[end], *[pairs[p] for p in given])
-        spare[start] -= n
-        wanted[end] -= n
-        pairs.update(dict.fromkeys(added, n))
-        pairs.subtract(dict.fromkeys(given, n))
+        for end in [j for j, n in enumerate(wanted) if n and reached[j] == least]:  # each chain still open is as cheap as the first
+            added, given, start = [(giver[end], end)], [], giver[end]
+            while taker[start] >= 0:
+                given.append((start, taker[start]))
+                start = giver[taker[start]]
+                added.append((start, given[-1][1]))
+            n = min(spare[start], wanted[end], *[pairs[p] for p in given])
+            spare[start] -= n
+            wanted[end] -= n
+            pairs.update(dict.fromkeys(added, n))
+            pairs.subtract(dict.fromkeys(given, n))
 
 
 def _paired_days(max_lag: int):
