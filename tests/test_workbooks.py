@@ -9,6 +9,7 @@ import datetime
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
 import pytest
@@ -54,6 +55,48 @@ def test_decode_keeps_gaps_and_types():
     assert rows == [(1, ["Отчёт"]), (2, ["a", None, "c"]), (3, ["1", "2.5"])]
 
 
+def _shared_sheet(rows: str, strings: str, prefix: str = "") -> bytes:
+    """A workbook of the given row and string elements, with texts in the shared strings."""
+    p, ns = (f"{prefix}:", f":{prefix}") if prefix else ("", "")
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("xl/worksheets/sheet1.xml", f'<{p}worksheet xmlns{ns}="{_MAIN}"><{p}sheetData>{rows}</{p}sheetData><{p}pageMargins left="1"/></{p}worksheet>')
+        archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{strings}</sst>')
+    return buffer.getvalue()
+
+
+def test_every_way_to_write_a_sheet_reads_alike():
+    strings = '<si><t>a</t></si><si><t xml:space="preserve"> b &amp;&#13;\r\nc</t></si><si><r><t>d</t></r><r><t>e</t></r></si>'
+    cells = '<c r="A2" t="s"><v>1</v></c><c r="B2" s="3"/><c r="D2" t="s"><v>2</v></c><c r="AA2" t="b"><v>1</v></c>'
+    line = [" b &\r\nc", None, None, "de", *[None] * 22, "true"]
+    plain = f'<row r="2" spans="1:27">{cells}</row><row r="5"></row><row r="7"><c r="A7"><v>1.5</v></c></row>'
+    expected = [(2, line), (5, []), (7, ["1.5"])]
+    assert decode_workbook(_shared_sheet(plain, strings)) == expected
+    for other in (
+        plain.replace('<row r="5"></row>', '<row r="5"/>'),
+        plain.replace("<v>1.5</v>", "<f>3/2</f><v>1.5</v>"),
+        plain.replace("<v>1.5</v>", "<v>1&#46;5</v>"),
+        plain.replace('r="A2" t="s"', 't="s" r="A2"'),
+        plain.replace("</row>", "</row><!-- <row r='9'></row> -->", 1),
+    ):
+        assert decode_workbook(_shared_sheet(other, strings)) == expected, other
+    prefixed = plain.replace("</", "</x:").replace("<row", "<x:row").replace("<c ", "<x:c ").replace("<v>", "<x:v>")
+    assert decode_workbook(_shared_sheet(prefixed, strings, "x")) == expected
+
+
+def test_long_sheets_are_read_without_a_tree_of_their_cells():
+    cells = "".join(f'<c r="{c}{{0}}" t="s"><v>0</v></c>' for c in "ABCDEFGH")
+    content = _shared_sheet("".join(f'<row r="{r}">{cells.format(r)}</row>' for r in range(1, 40_001)), "<si><t>a</t></si>")
+    tracemalloc.start()
+    try:
+        rows = decode_workbook(content)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(rows) == 40_000 and rows[-1] == (40_000, ["a"] * 8)
+    assert peak < 40e6, peak
+
+
 def test_scan_by_header_and_by_letter(spark):
     root = tempfile.mkdtemp(prefix="wardline-books-")
     os.makedirs(os.path.join(root, "day1"))

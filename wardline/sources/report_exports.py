@@ -59,14 +59,12 @@ def land_reports(spark: SparkSession, root: str, target: str) -> Tables:
     """
     below = relative_name(F.col("path"), root, encoded=False)
     decoded = fresh_folder(spark, "decoded-reports")
-    workbooks.decoded_workbooks(spark, root, _layout_below(root)).select(
-        F.regexp_extract(below, "^([^/]*)/", 1).alias("report"),
-        F.regexp_replace(below, _UNIT, "/").alias("file_name"),
-        "row_no",
-        F.col("mtime").cast("timestamp_ntz").alias("exported_at"),
-        F.url_decode(F.replace(F.nullif(F.regexp_extract(below, _UNIT, 1), F.lit("")), F.lit("+"), F.lit("%2B"))).alias("unit"),
-        "cells",
-    ).write.partitionBy("report").parquet(decoded)
+    about = {
+        "report": F.regexp_extract(below, "^([^/]*)/", 1),
+        "file_name": F.regexp_replace(below, _UNIT, "/"),
+        "unit": F.url_decode(F.replace(F.nullif(F.regexp_extract(below, _UNIT, 1), F.lit("")), F.lit("+"), F.lit("%2B"))),
+    }
+    workbooks.decoded_workbooks(spark, root, _layout_below(root), about).write.partitionBy("report").parquet(decoded)
     rows = spark.read.schema("file_name string, row_no long, exported_at timestamp_ntz, unit string, cells array<string>, report string").parquet(decoded)
     for report, layout in LAYOUTS.items():
         unit = ["unit"] if report in UNIT_IN_PATH else []

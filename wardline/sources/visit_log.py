@@ -85,7 +85,8 @@ def scan_csv_exports(spark: SparkSession, root: str, schema: StructType = VISIT_
     time, the moment the export was written.
     """
     names = schema.fieldNames()
-    options = {"escape": '"'}  # a quote inside a quoted cell is doubled
+    # A quote inside a quoted cell is doubled. Every record gets a buffer of its own, by default of a million characters.
+    options = {"escape": '"', "inputBufferSize": "1024"}
     text = F.regexp_replace("text", "^\ufeff|\r$", "")
     header = F.from_csv(text, ", ".join(f"`{n}` string" for n in names), options)
     missing = F.concat_ws(", ", *[F.when(~F.trim(header[n]).eqNullSafe(n), n) for n in names])
